@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from readflow.config import DEFAULT_RUN, RunConfig
+from readflow.jobs import sqlparts as sp
 from readflow.functions.status import UPLOADED
 from readflow.operators import ledger as lg
 from readflow.sources.tables import RunTables
@@ -119,3 +120,71 @@ def sample_remote_paths(spark: SparkSession, folder: str) -> DataFrame:
 def results_worklist(spark: SparkSession, folder: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Samples with a launched analysis and the local file their results go to."""
     return lg.results_worklist(current_ledger(RunTables(spark, folder)), config.results_root)
+
+
+# Reference SQL (DuckDB, tables as views) stating what each job above returns.
+
+_L = f"WITH {sp.LEDGER_CTE}\n"
+_FILE_COLS = "file_path, sample_id, barcode, remote_path, status"
+
+LEDGER_UPSERT_SQL = _L + "SELECT file_path, sample_id, barcode, remote_path, status, tag, first_seq FROM ledger"
+
+NORMALIZE_FILES_SQL = f"""
+SELECT DISTINCT {sp.trim('sample_id')} AS sample_id, {sp.trim('barcode')} AS barcode,
+       {sp.trim('file_path')} AS file_path, {sp.trim('remote_path')} AS remote_path, status
+FROM status_events"""
+
+PROCESSED_TO_FILES_SQL = """
+SELECT DISTINCT sample_id, barcode, dir || '/' || fastq AS file_path, merged AS remote_path, 0 AS status
+FROM processed_chunks"""
+
+LEDGER_FASTQ_SQL = _L + f"SELECT {_FILE_COLS} FROM ledger WHERE tag = 'fastq'"
+
+LEDGER_BY_STATUS_SQL = _L + f"SELECT {_FILE_COLS}, tag FROM ledger WHERE status = 2"
+
+LEDGER_FASTQ_BY_STATUS_SQL = _L + f"SELECT {_FILE_COLS} FROM ledger WHERE tag = 'fastq' AND status = 2"
+
+LEDGER_SAMPLE_FILES_SQL = _L + f"""
+SELECT {_FILE_COLS} FROM ledger
+WHERE tag = 'fastq' AND sample_id IN ('barcode01_rt2603', 'barcode00002_rt2603', 'barcode00003_rt2603')"""
+
+LEDGER_CONTAINS_SQL = _L + """
+SELECT p.file_path, EXISTS (SELECT 1 FROM ledger l WHERE l.file_path = p.file_path) AS present
+FROM (SELECT DISTINCT merged AS file_path FROM processed_chunks) p"""
+
+LEDGER_STATUS_SQL = _L + """
+SELECT p.file_path, coalesce((SELECT l.status FROM ledger l WHERE l.file_path = p.file_path), 0) AS status
+FROM (SELECT DISTINCT merged AS file_path FROM processed_chunks) p"""
+
+LEDGER_SET_STATUS_SQL = _L + f""",
+updates AS (SELECT {sp.trim('file_path')} AS file_path, arg_max(status, id) AS status
+            FROM file_archive GROUP BY 1)
+SELECT l.file_path, l.sample_id, l.barcode, l.remote_path, coalesce(u.status, l.status) AS status, l.tag
+FROM ledger l LEFT JOIN updates u USING (file_path)"""
+
+LEDGER_REGISTER_SQL = _L + f""",
+files AS (
+  SELECT DISTINCT ON (merged) merged AS file_path, sample_id, barcode,
+         '/home/platform/uploads/rt2603/' || {sp.basename('merged')} AS remote_path
+  FROM processed_chunks ORDER BY merged, batch_id, fastq)
+SELECT file_path, sample_id, barcode, remote_path, status, tag FROM ledger
+UNION ALL
+SELECT file_path, sample_id, barcode, remote_path, 0, 'fastq' FROM files f
+WHERE NOT EXISTS (SELECT 1 FROM ledger l WHERE l.file_path = f.file_path)"""
+
+ARCHIVE_LOOKUP_SQL = _L + """
+SELECT a.id, a.sample_id, a.barcode, a.file_path, a.remote_path, a.status FROM file_archive a
+WHERE EXISTS (SELECT 1 FROM ledger l WHERE l.sample_id = a.sample_id AND l.barcode = a.barcode
+              AND l.file_path = a.file_path AND l.remote_path = a.remote_path)"""
+
+LEDGER_SAMPLES_SQL = _L + "SELECT DISTINCT sample_id FROM ledger"
+
+SAMPLE_STATUS_SETS_SQL = _L + """
+SELECT sample_id, list_sort(list_distinct(list(status))) AS statuses FROM ledger GROUP BY sample_id"""
+
+SAMPLE_REMOTE_PATHS_SQL = _L + """
+SELECT sample_id, list(remote_path ORDER BY first_seq) AS paths FROM ledger GROUP BY sample_id"""
+
+RESULTS_WORKLIST_SQL = _L + """
+SELECT sample_id, '/data/seqrun_0302/results/' || sample_id || '.tsv' AS result_file
+FROM ledger GROUP BY sample_id HAVING bool_or(status = 4)"""

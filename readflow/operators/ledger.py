@@ -155,7 +155,7 @@ def as_writes(rows: DataFrame, base_seq: Column | int) -> DataFrame:
 def archive_lookup(archive: DataFrame, ledger: DataFrame) -> DataFrame:
     """Archived records whose four identifying columns, as stored, equal a ledger file's."""
     keys = ledger.select(*FILE_KEY).distinct()
-    return archive.join(keys, FILE_KEY, "left_semi")
+    return archive.join(keys, FILE_KEY, "left_semi").select(*archive.columns)
 
 
 def archive_candidates(ledger: DataFrame, archive: DataFrame) -> DataFrame:
