@@ -33,7 +33,8 @@ def snapshot_number(expr: str) -> str:
 
 
 def nan_to_null(expr: str) -> str:
-    return f"(CASE WHEN isnan({expr}) THEN NULL ELSE {expr} END)"
+    # Compared as text: DuckDB folds isnan() to false from Parquet column statistics.
+    return f"(CASE WHEN CAST({expr} AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE {expr} END)"
 
 
 def sample_status(out: str) -> str:

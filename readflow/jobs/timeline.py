@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from readflow.jobs import sqlparts as sp
 from readflow.operators import timeline as tl
 from readflow.sources.tables import RunTables
 
@@ -44,3 +45,62 @@ def project_timelines(spark: SparkSession, folder: str) -> DataFrame:
 def sample_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct analysis runs per sample of each project."""
     return tl.sample_runs(RunTables(spark, folder).detection_results)
+
+
+# Reference SQL (DuckDB, tables as views) stating what each job above returns.
+
+_RESULTS = f"""
+SELECT project, row_idx, sample_name, accid, description, taxid, run_id, leaf_id,
+       {sp.nan_to_null('coverage')} AS coverage, {sp.nan_to_null('depth')} AS depth,
+       {sp.nan_to_null('ref_proportion')} AS ref_proportion, mapped_reads
+FROM detection_results"""
+
+_TIMED_CTE = f"""
+results AS ({_RESULTS}),
+times AS (SELECT {sp.stem('merged')} AS stem, max(time) AS t
+          FROM (SELECT DISTINCT merged, time FROM processed_chunks) GROUP BY 1),
+timed AS (SELECT r.*, s.t AS time_elapsed FROM results r LEFT JOIN times s ON s.stem = r.sample_name)"""
+
+SCAN_RESULTS_SQL = _RESULTS
+
+ATTACH_ELAPSED_SQL = f"WITH {_TIMED_CTE}\nSELECT project, row_idx, sample_name, accid, time_elapsed FROM timed"
+
+DENSIFY_ACCESSIONS_SQL = f"""
+WITH {_TIMED_CTE},
+samples AS (
+  SELECT project, sample_name, max(time_elapsed) AS time_elapsed,
+         arg_min_null(description, row_idx) AS d0, arg_min_null(taxid, row_idx) AS t0
+  FROM timed GROUP BY project, sample_name),
+accids AS (SELECT DISTINCT project, accid FROM timed)
+SELECT s.project, s.sample_name, a.accid, r.row_idx, r.row_idx IS NULL AS is_filled, s.time_elapsed,
+       r.coverage, r.depth, r.ref_proportion, r.mapped_reads,
+       CASE WHEN r.row_idx IS NULL THEN s.d0 ELSE r.description END AS description,
+       CASE WHEN r.row_idx IS NULL THEN s.t0 ELSE r.taxid END AS taxid,
+       r.leaf_id
+FROM samples s JOIN accids a ON a.project = s.project
+LEFT JOIN timed r ON r.project = s.project AND r.sample_name = s.sample_name AND r.accid = a.accid"""
+
+_GRID_CTE = f"""
+{_TIMED_CTE},
+grid AS (
+  SELECT a.project, a.accid, t.time_elapsed
+  FROM (SELECT DISTINCT project, accid FROM results) a
+  JOIN (SELECT DISTINCT project, time_elapsed FROM timed WHERE time_elapsed IS NOT NULL) t
+    ON t.project = a.project)"""
+
+MAX_STAT_TIMELINE_SQL = f"""
+WITH {_GRID_CTE}
+SELECT g.project, g.accid, g.time_elapsed, max(r.coverage) AS max_coverage, max(r.depth) AS max_depth,
+       max(r.ref_proportion) AS max_ref_proportion, max(r.mapped_reads) AS max_mapped_reads
+FROM grid g LEFT JOIN timed r
+  ON r.project = g.project AND r.accid = g.accid AND r.time_elapsed = g.time_elapsed
+GROUP BY g.project, g.accid, g.time_elapsed"""
+
+PROJECT_TIMELINES_SQL = f"""
+WITH {_GRID_CTE}
+SELECT g.project, g.accid, g.time_elapsed, max(r.coverage) AS coverage
+FROM grid g LEFT JOIN timed r
+  ON r.project = g.project AND r.accid = g.accid AND r.time_elapsed = g.time_elapsed
+GROUP BY g.project, g.accid, g.time_elapsed"""
+
+SAMPLE_RUNS_SQL = "SELECT DISTINCT project, sample_name, run_id FROM detection_results"
