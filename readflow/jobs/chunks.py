@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from readflow.config import DEFAULT_RUN, RunConfig
 from readflow.functions.text import read_id
+
 from readflow.operators import chunks as ch
 from readflow.operators import snapshots as sn
 from readflow.session import workspace
@@ -106,3 +107,34 @@ def ingest_reads(spark: SparkSession, folder: str, quarantine: str | None = None
         "dir", "fastq", "read_idx", read_id("header").alias("read_id"),
         F.length("sequence").cast("bigint").alias("length"),
         sn.record_bytes().alias("n_bytes"))
+
+
+# Reference SQL (DuckDB, tables as views) for the jobs that need no natural ordering.
+
+_LATEST = """
+SELECT path, arg_max(dir, (listed_at, size_bytes)) AS dir, arg_max(file_name, (listed_at, size_bytes)) AS file_name,
+       arg_max(size_bytes, (listed_at, size_bytes)) AS size_bytes, arg_max(mtime, (listed_at, size_bytes)) AS mtime,
+       max(listed_at) AS listed_at, min(listed_at) AS first_listed_at
+FROM chunk_files GROUP BY path"""
+
+_CHUNKS = f"""
+SELECT * FROM ({_LATEST})
+WHERE regexp_matches(file_name, '\\.(fastq|fq)(\\.gz)?$') AND size_bytes > 0"""
+
+SCAN_CHUNKS_SQL = f"SELECT path, dir, file_name, size_bytes, mtime, listed_at, first_listed_at FROM ({_CHUNKS})"
+
+NEW_CHUNKS_SQL = f"""
+SELECT path, dir, file_name, size_bytes, mtime FROM ({_CHUNKS}) c
+WHERE NOT EXISTS (SELECT 1 FROM processed_chunks p WHERE p.dir = c.dir AND p.fastq = c.file_name)"""
+
+CHUNK_ELAPSED_SQL = f"""
+SELECT path, dir, (epoch_us(mtime) - epoch_us(TIMESTAMPTZ '2026-03-02 08:00:00+00')) / 1e6 AS time_elapsed
+FROM ({_CHUNKS})"""
+
+INGEST_READS_SQL = """
+SELECT dir, fastq, read_idx,
+       regexp_extract(CASE WHEN starts_with(header, '@') THEN substr(header, 2) ELSE header END, '^[^\\s]*')
+         AS read_id,
+       CAST(length(sequence) AS BIGINT) AS length,
+       CAST(length(header) + length(sequence) + length(quality) + 5 AS BIGINT) AS n_bytes
+FROM fastq_reads WHERE quality IS NOT NULL AND length(quality) = length(sequence)"""

@@ -46,6 +46,18 @@ def latest_listing(listing: DataFrame) -> DataFrame:
     )
 
 
+def latest_per_name(listing: DataFrame) -> DataFrame:
+    """Per (dir, file_name), the latest listing among its paths.
+
+    A chunk is known to the merge record by folder and name; should two paths
+    carry the same pair, the most recently listed one stands for it.
+    """
+    order = F.struct("listed_at", "size_bytes", "path")
+    cols = [c for c in listing.columns if c not in ("dir", "file_name")]
+    return listing.groupBy("dir", "file_name").agg(F.max_by(F.struct(*cols), order).alias("l")) \
+        .select("dir", "file_name", *[F.col(f"l.{c}").alias(c) for c in cols])
+
+
 def is_chunk(df_name: str = "file_name", size: str = "size_bytes") -> Column:
     """A chunk: a FASTQ name (plain or gzipped) and a non-empty file."""
     return is_chunk_name(df_name) & (F.col(size) > 0)
@@ -76,6 +88,7 @@ def sequence_chunks(new: DataFrame, processed: DataFrame,
     ``batch_col`` the rank orders by that cycle first, so a late chunk follows
     earlier cycles.
     """
+    new = latest_per_name(new)
     done = processed.select("dir", "fastq").distinct().groupBy("dir") \
         .agg(F.count(F.lit(1)).alias("n_done"))
     order = ([F.col(batch_col)] if batch_col else []) + [natural_key("file_name"), F.col("file_name")]
@@ -124,7 +137,7 @@ def ordered_chunks(listing: DataFrame, processed: DataFrame) -> DataFrame:
         F.lit(False).alias("is_new"))
     fresh = sequence_chunks(new_chunks(latest.where(is_chunk()), processed), processed) \
         .select("dir", F.col("file_name").alias("fastq"), "seq", F.lit(True).alias("is_new"))
-    sizes = latest.select("dir", F.col("file_name").alias("fastq"), "size_bytes")
+    sizes = latest_per_name(latest).select("dir", F.col("file_name").alias("fastq"), "size_bytes")
     return done_seq.unionByName(fresh).join(sizes, ["dir", "fastq"], "left")
 
 
