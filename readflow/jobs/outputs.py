@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from readflow.config import DEFAULT_RUN, RunConfig
 from readflow.functions.ranking import row_number_over
+from readflow.jobs import sqlparts as sp
 from readflow.operators import ledger as lg
 from readflow.operators import metadata as md
 from readflow.operators import policies as pol
@@ -145,3 +146,25 @@ def publish_files(spark: SparkSession, folder: str, out: str | None = None,
     receipts = f"{root}/receipts"
     publish(files).write.mode("append").parquet(receipts)
     return spark.read.parquet(receipts)
+
+
+# Reference SQL (DuckDB, tables as views) for the returned rows of the jobs above.
+
+WRITE_PROCESSED_SQL = "SELECT DISTINCT fastq, dir, merged, time, sample_id, barcode, batch_id FROM processed_chunks"
+
+WRITE_SHEET_SQL = """
+SELECT batch_id,
+       'rt2603_' || strftime(TIMESTAMP '2026-03-02 08:00:00' + to_seconds(600 * batch_id), '%Y%m%d_%H%M%S')
+         || '_metadata.tsv' AS sheet_name,
+       count(*) AS n_rows
+FROM (SELECT DISTINCT * FROM processed_chunks) GROUP BY batch_id"""
+
+WRITE_SNAPSHOTS_SQL = f"""
+WITH chunks AS (SELECT DISTINCT dir, fastq, {sp.snapshot_number('merged')} AS number FROM processed_chunks),
+snaps AS (SELECT DISTINCT merged, dir, {sp.snapshot_number('merged')} AS number FROM processed_chunks),
+reads AS (SELECT dir, fastq, length(header) + length(sequence) + length(quality) + 5 AS b
+          FROM fastq_reads WHERE quality IS NOT NULL AND length(quality) = length(sequence))
+SELECT s.merged, s.dir, count(r.b) AS n_reads, coalesce(sum(r.b), 0) AS n_bytes
+FROM snaps s LEFT JOIN chunks c ON c.dir = s.dir AND c.number <= s.number
+LEFT JOIN reads r ON r.dir = c.dir AND r.fastq = c.fastq
+GROUP BY s.merged, s.dir"""

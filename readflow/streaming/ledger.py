@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from readflow.jobs.ledger import LEDGER_UPSERT_SQL
 from readflow.operators.ledger import ledger_upsert
 from readflow.session import workspace
 from readflow.streaming.runner import epoch_writer, latest_by_key, run_once, table_stream
@@ -29,3 +30,7 @@ def ledger_stream(spark: SparkSession, folder: str, out: str | None = None, glob
     return latest_by_key(spark, f"{root}/changes", ["file_path"], LEDGER_STATE) \
         .select("file_path", "sample_id", "barcode", "remote_path", F.col("status").cast("int"),
                 "tag", "first_seq")
+
+
+# Reference SQL (DuckDB, tables as views): the final state equals the batch fold.
+LEDGER_STREAM_SQL = LEDGER_UPSERT_SQL

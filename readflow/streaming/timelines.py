@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from readflow.jobs.timeline import PROJECT_TIMELINES_SQL
 from readflow.operators.timeline import project_timelines
 from readflow.session import workspace
 from readflow.sources.tables import RunTables, ddl
@@ -46,3 +47,7 @@ def timelines_stream(spark: SparkSession, folder: str, out: str | None = None,
     run_once(results, handle, f"{root}/checkpoint")
     return spark.read.schema(TIMELINE_SCHEMA).parquet(series) \
         .select("project", "accid", "time_elapsed", "coverage")
+
+
+# Reference SQL (DuckDB, tables as views): the final state equals the batch timelines.
+TIMELINES_STREAM_SQL = PROJECT_TIMELINES_SQL
