@@ -115,6 +115,23 @@ def downsize(snapshot_reads: DataFrame, snapshot_cols: list[str], budget: int,
     return kept_whole.unionByName(kept_edge).drop("_h", "_b", "_bytes")
 
 
+def later_snapshots(chunks: DataFrame, snapshots: DataFrame, chunk_pos: str, snap_pos: str) -> DataFrame:
+    """(chunk, snapshot) pairs of a folder where the snapshot's position is at least the chunk's.
+
+    Each chunk row is expanded to the positions from its own up to the folder's
+    last snapshot (a map-side ``explode``), then matched to snapshots on
+    (dir, position) - an equi-join that spreads a hot folder over many tasks
+    instead of comparing all its chunks with all its snapshots in one.
+    Positions may have gaps; positions with no snapshot simply find no match.
+    """
+    last = snapshots.groupBy("dir").agg(F.max(snap_pos).alias("_last"))
+    expanded = chunks.join(last, "dir").select(
+        *chunks.columns,
+        F.explode(F.sequence(F.col(chunk_pos).cast("bigint"), F.col("_last").cast("bigint"))).alias("_at"))
+    snaps = snapshots.withColumn("_at", F.col(snap_pos).cast("bigint"))
+    return expanded.join(snaps, ["dir", "_at"]).drop("_at")
+
+
 def snapshot_membership(chunks: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Which chunks each snapshot holds: (dir, fastq) pairs with snapshot columns.
 
@@ -123,7 +140,7 @@ def snapshot_membership(chunks: DataFrame, snapshots: DataFrame) -> DataFrame:
     The pairs are per chunk, not per read; reads join them on (dir, fastq), an
     equi-join that spreads even a hot folder over its chunks.
     """
-    return chunks.join(snapshots, "dir").where(F.col("seq") <= F.col("snap_seq"))
+    return later_snapshots(chunks, snapshots, "seq", "snap_seq")
 
 
 def recorded_snapshots(processed: DataFrame) -> DataFrame:
@@ -131,13 +148,13 @@ def recorded_snapshots(processed: DataFrame) -> DataFrame:
 
     A snapshot's number is the integer ending its stem; snapshot m of a folder
     holds every processed chunk of the folder whose snapshot number is at most m.
-    Returns ``merged, dir, fastq, number`` (the chunk's own number).
+    Returns ``dir, fastq, number, merged, snap_number``.
     """
     chunk_numbers = processed.select("dir", "fastq", snapshot_number("merged").alias("number")) \
-        .distinct()
+        .where(F.col("number").isNotNull()).distinct()
     snaps = processed.select("merged", "dir", snapshot_number("merged").alias("snap_number")) \
-        .distinct()
-    return chunk_numbers.join(snaps, "dir").where(F.col("number") <= F.col("snap_number"))
+        .where(F.col("snap_number").isNotNull()).distinct()
+    return later_snapshots(chunk_numbers, snaps, "number", "snap_number")
 
 
 def snapshot_sizes(processed: DataFrame, reads: DataFrame) -> DataFrame:
