@@ -80,8 +80,9 @@ def reads_with_seq(t: RunTables) -> tuple[DataFrame, DataFrame]:
 def downsize_reads(spark: SparkSession, folder: str, budget: int = DOWNSIZE_BUDGET,
                    seed: int = DEFAULT_RUN.seed) -> DataFrame:
     """Reads kept when each folder's newest snapshot is shrunk to ``budget`` bytes."""
-    _, reads = reads_with_seq(RunTables(spark, folder))
-    return sn.downsize(reads, ["dir"], budget, seed).select("dir", "fastq", "read_idx")
+    ordered, reads = reads_with_seq(RunTables(spark, folder))
+    return sn.downsize_newest(ordered.select("dir", "seq"), reads, budget, seed) \
+        .select("dir", "fastq", "read_idx")
 
 
 def build_snapshots(spark: SparkSession, folder: str, merge: bool = True, downsize: bool = True,

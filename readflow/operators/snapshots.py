@@ -115,6 +115,135 @@ def downsize(snapshot_reads: DataFrame, snapshot_cols: list[str], budget: int,
     return kept_whole.unionByName(kept_edge).drop("_h", "_b", "_bytes")
 
 
+# Hash buckets of the cumulative downsizing grid (chunks x buckets per folder).
+GRID_BUCKET_BITS = 8
+
+
+def cumulative_downsize(chunks: DataFrame, reads: DataFrame, budget: int, seed: int = 0,
+                        snapshots: DataFrame | None = None) -> DataFrame:
+    """Downsize every cumulative snapshot of every folder without expanding reads per snapshot.
+
+    Snapshot k holds the folder's chunks with ``seq <= k``. Reads fall into
+    hash buckets (the top bits of a seeded content hash); a snapshot keeps every
+    bucket below the one where its running bytes pass the budget (the edge
+    bucket), then fills the edge bucket chunk by chunk in ``seq`` order, and
+    inside the one chunk that does not fit, reads in hash order. The kept bytes
+    never exceed the budget, equal the snapshot's bytes when it fits, and
+    otherwise miss the budget by less than one record: the next read in that
+    order did not fit.
+
+    Everything is computed from per-(chunk, bucket) totals - one row per chunk
+    and bucket of a folder, however many reads - plus the reads of each
+    snapshot's single edge cell (one chunk, one bucket).
+
+    ``chunks`` has ``dir, seq`` (every snapshot position, with or without reads);
+    ``reads`` has ``dir, seq, fastq, read_idx, header, sequence, quality``;
+    ``snapshots`` optionally restricts the result to some ``dir, seq``.
+
+    Returns per snapshot ``dir, seq, bytes_in, bytes_kept`` and the cut:
+    ``edge_bucket`` (NULL when everything fits), ``edge_seq`` and ``edge_bytes``
+    (bytes kept inside the edge cell).
+    """
+    n_buckets = 1 << GRID_BUCKET_BITS
+    scored = reads.select(
+        "dir", "seq", "fastq", "read_idx",
+        read_hash(seed).alias("_h"),
+        F.shiftrightunsigned(read_hash(seed), 64 - GRID_BUCKET_BITS).cast("int").alias("_b"),
+        record_bytes().alias("_w"))
+    cells = scored.groupBy("dir", "seq", "_b").agg(F.sum("_w").alias("_cw"))
+    # Bytes of each bucket in each snapshot, then of all buckets up to it.
+    grid = (chunks.select("dir", "seq").distinct()
+            .select("dir", "seq", F.explode(F.sequence(F.lit(0), F.lit(n_buckets - 1))).alias("_b"))
+            .join(cells, ["dir", "seq", "_b"], "left")
+            .withColumn("_cw", F.coalesce("_cw", F.lit(0))))
+    by_bucket = Window.partitionBy("dir", "_b").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    grid = grid.withColumn("_bucket_bytes", F.sum("_cw").over(by_bucket))
+    if snapshots is not None:
+        grid = grid.join(snapshots.select("dir", "seq"), ["dir", "seq"], "left_semi")
+    below = Window.partitionBy("dir", "seq").orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+    grid = grid.withColumn("_through", F.sum("_bucket_bytes").over(below))
+    cuts = grid.groupBy("dir", "seq").agg(
+        F.max("_through").alias("bytes_in"),
+        F.min(F.when(F.col("_through") > budget, F.col("_b"))).alias("edge_bucket"),
+        F.coalesce(F.max(F.when(F.col("_through") <= budget, F.col("_through"))), F.lit(0)).alias("_whole"))
+    # The edge cell: in the edge bucket, the last chunk whose bytes before it still fit
+    # what is left; found by merging the chunks' starting offsets with the snapshots'
+    # room, ordered by position (an as-of lookup, linear in chunks + snapshots).
+    series = cells.withColumn("_prev", F.sum("_cw").over(by_bucket) - F.col("_cw"))
+    queries = cuts.where(F.col("edge_bucket").isNotNull()).select(
+        "dir", F.col("edge_bucket").alias("_b"), (F.lit(budget) - F.col("_whole")).alias("_pos"),
+        F.lit(1).alias("_kind"), F.col("seq").alias("_snap"), F.lit(None).cast("bigint").alias("_cell_seq"),
+        F.lit(None).cast("bigint").alias("_cell_prev"))
+    points = series.select(
+        "dir", "_b", F.col("_prev").alias("_pos"), F.lit(0).alias("_kind"),
+        F.lit(None).cast("int").alias("_snap"), F.col("seq").cast("bigint").alias("_cell_seq"),
+        F.col("_prev").cast("bigint").alias("_cell_prev"))
+    asof = Window.partitionBy("dir", "_b").orderBy("_pos", "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    found = (points.unionByName(queries)
+             .withColumn("_cell_seq", F.last("_cell_seq", ignorenulls=True).over(asof))
+             .withColumn("_cell_prev", F.last("_cell_prev", ignorenulls=True).over(asof))
+             .where(F.col("_kind") == 1)
+             .select("dir", "_b", F.col("_snap").alias("seq"), F.col("_cell_seq").alias("edge_seq"),
+                     (F.col("_pos") - F.col("_cell_prev")).alias("_left"), "_cell_prev"))
+    # Inside the edge cell, reads in hash order while they fit: the largest running
+    # total not above the room left, again as an as-of lookup per cell.
+    edge_cells = found.select("dir", F.col("edge_seq").alias("seq"), "_b").distinct()
+    in_cell = Window.partitionBy("dir", "seq", "_b").orderBy("_h", "fastq", "read_idx") \
+        .rowsBetween(Window.unboundedPreceding, 0)
+    runs = scored.join(edge_cells, ["dir", "seq", "_b"], "left_semi") \
+        .select("dir", F.col("seq").cast("bigint").alias("edge_seq"), "_b",
+                F.sum("_w").over(in_cell).alias("_pos"), F.lit(0).alias("_kind"),
+                F.lit(None).cast("int").alias("seq"), F.sum("_w").over(in_cell).alias("_run"),
+                F.lit(None).cast("bigint").alias("_cell_prev"))
+    asks = found.select("dir", "edge_seq", "_b", F.col("_left").alias("_pos"), F.lit(1).alias("_kind"),
+                        "seq", F.lit(None).cast("bigint").alias("_run"), "_cell_prev")
+    fill = Window.partitionBy("dir", "edge_seq", "_b").orderBy("_pos", "_kind") \
+        .rowsBetween(Window.unboundedPreceding, 0)
+    filled = (runs.unionByName(asks)
+              .withColumn("_fit", F.last("_run", ignorenulls=True).over(fill))
+              .where(F.col("_kind") == 1)
+              .select("dir", "seq", "edge_seq", "_cell_prev",
+                      F.coalesce("_fit", F.lit(0)).alias("edge_bytes")))
+    out = cuts.join(filled, ["dir", "seq"], "left")
+    kept = F.when(F.col("edge_bucket").isNull(), F.col("bytes_in")) \
+        .otherwise(F.col("_whole") + F.col("_cell_prev") + F.col("edge_bytes"))
+    return out.select(
+        "dir", "seq", F.col("bytes_in").cast("bigint"), kept.cast("bigint").alias("bytes_kept"),
+        "edge_bucket", F.col("edge_seq").cast("int"), F.col("edge_bytes").cast("bigint"))
+
+
+def downsize_newest(chunks: DataFrame, reads: DataFrame, budget: int, seed: int = 0) -> DataFrame:
+    """The reads kept when each folder's newest snapshot is downsized to ``budget``.
+
+    The rule of ``cumulative_downsize`` applied to the last snapshot: every
+    read of the buckets below the edge bucket, the edge bucket's reads of
+    chunks before the edge chunk, and the edge chunk's reads in hash order
+    while they fit.
+    """
+    newest = chunks.groupBy("dir").agg(F.max("seq").alias("seq"))
+    cut = cumulative_downsize(chunks, reads, budget, seed, newest)
+    # One row per folder and kept bucket: reads of chunks before ``_upto`` are kept
+    # whole, the chunk at ``_upto`` (edge bucket only) keeps a hash-order prefix.
+    # Joining on (dir, bucket) spreads a hot folder over its buckets.
+    last_bucket = (1 << GRID_BUCKET_BITS) - 1
+    plan = cut.select(
+        "dir", "edge_bucket", "edge_seq", "edge_bytes",
+        F.explode(F.sequence(F.lit(0), F.coalesce("edge_bucket", F.lit(last_bucket)))).alias("_b"),
+    ).select(
+        "dir", "_b", "edge_bytes",
+        F.when(F.col("_b") == F.col("edge_bucket"), F.col("edge_seq")).alias("_upto"))
+    scored = reads.withColumn("_h", read_hash(seed)) \
+        .withColumn("_b", F.shiftrightunsigned("_h", 64 - GRID_BUCKET_BITS).cast("int")) \
+        .withColumn("_w", record_bytes()).join(plan, ["dir", "_b"])
+    in_cell = Window.partitionBy("dir", "seq", "_b").orderBy("_h", "fastq", "read_idx") \
+        .rowsBetween(Window.unboundedPreceding, 0)
+    edge = scored.where(F.col("seq") == F.col("_upto")) \
+        .withColumn("_run", F.sum("_w").over(in_cell)).where(F.col("_run") <= F.col("edge_bytes"))
+    rest = scored.where(F.col("_upto").isNull() | (F.col("seq") < F.col("_upto")))
+    cols = list(reads.columns)
+    return rest.select(*cols).unionByName(edge.select(*cols))
+
+
 def later_snapshots(chunks: DataFrame, snapshots: DataFrame, chunk_pos: str, snap_pos: str) -> DataFrame:
     """(chunk, snapshot) pairs of a folder where the snapshot's position is at least the chunk's.
 
@@ -207,17 +336,10 @@ def build_snapshots(ordered: DataFrame, reads: DataFrame, merge: bool = True,
             F.sum(F.when(fits, F.col("c_bytes")).otherwise(0)).over(running)
             .cast("bigint").alias("bytes_kept"))
     if merge:
-        bytes_in = totals.select("dir", "fastq", "seq",
-                                 F.sum("c_bytes").over(running).cast("bigint").alias("bytes_in"))
-        snaps = chunks.select("dir", F.col("seq").alias("snap_seq"))
-        members = snapshot_membership(chunks.select("dir", "fastq", "seq"), snaps) \
-            .select("dir", "fastq", "snap_seq")
-        snapshot_reads = reads.join(members, ["dir", "fastq"])
-        kept = downsize(snapshot_reads, ["dir", "snap_seq"], max_bytes, seed) \
-            .groupBy("dir", "snap_seq").agg(F.sum(record_bytes()).alias("bytes_kept"))
-        return bytes_in.join(kept, (bytes_in["dir"] == kept["dir"]) & (F.col("seq") == F.col("snap_seq")),
-                             "left").select(
-            bytes_in["dir"], "fastq", "seq", "bytes_in",
+        grid = cumulative_downsize(chunks.select("dir", "seq"), reads, max_bytes, seed)
+        return chunks.join(grid, ["dir", "seq"], "left").select(
+            "dir", "fastq", "seq",
+            F.coalesce("bytes_in", F.lit(0)).cast("bigint").alias("bytes_in"),
             F.coalesce("bytes_kept", F.lit(0)).cast("bigint").alias("bytes_kept"))
     kept = downsize(reads, ["dir", "fastq"], max_bytes, seed) \
         .groupBy("dir", "fastq").agg(F.sum(record_bytes()).alias("bytes_kept"))

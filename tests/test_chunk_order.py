@@ -3,7 +3,7 @@ pandas versions and their stated properties."""
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
+import pytest
 
 from brute import chunk_order, number, stem, valid_reads
 from readflow.jobs import chunks
@@ -52,8 +52,8 @@ def test_size_capped_merge_keeps_a_leading_run(spark, folder):
     assert got == expected
 
 
-def test_downsize_reads_respects_budget(spark, folder):
-    budget = 250_000
+@pytest.mark.parametrize("budget", [250_000, 20_000, 900])
+def test_downsize_reads_respects_budget(spark, folder, budget):
     reads = valid_reads(folder)
     order = chunk_order(folder)
     reads = reads.merge(order[["dir", "fastq"]], on=["dir", "fastq"])
@@ -71,16 +71,21 @@ def test_downsize_reads_respects_budget(spark, folder):
 
 def test_downsize_ignores_partitioning(spark, folder):
     from readflow.jobs.chunks import reads_with_seq
-    from readflow.operators.snapshots import downsize
+    from readflow.operators.snapshots import downsize, downsize_newest
     from readflow.sources.tables import RunTables
-    _, reads = reads_with_seq(RunTables(spark, folder))
+    ordered, reads = reads_with_seq(RunTables(spark, folder))
     a = downsize(reads.repartition(1), ["dir"], 20_000, 7).select("dir", "fastq", "read_idx").collect()
     b = downsize(reads.repartition(7, "read_idx"), ["dir"], 20_000, 7).select("dir", "fastq", "read_idx").collect()
     assert sorted(a) == sorted(b)
+    chunks = ordered.select("dir", "seq")
+    c = downsize_newest(chunks, reads.repartition(1), 20_000, 7).select("dir", "fastq", "read_idx").collect()
+    d = downsize_newest(chunks.repartition(5), reads.repartition(7, "read_idx"), 20_000, 7) \
+        .select("dir", "fastq", "read_idx").collect()
+    assert sorted(c) == sorted(d)
 
 
-def test_build_snapshots_bounds(spark, folder):
-    budget = 250_000
+@pytest.mark.parametrize("budget", [250_000, 20_000, 900])
+def test_build_snapshots_bounds(spark, folder, budget):
     got = chunks.build_snapshots(spark, folder, max_bytes=budget).toPandas()
     cum = {(r[0], r[1]): r[5] for r in chunks.cumulative_merge(spark, folder).collect()}
     reads = valid_reads(folder)
