@@ -14,7 +14,7 @@ from readflow.functions.text import read_id
 
 from readflow.operators import chunks as ch
 from readflow.operators import snapshots as sn
-from readflow.session import workspace
+from readflow.session import materialize, workspace
 from readflow.sources.tables import RunTables
 
 # Merge limit and downsizing budget of the capping and downsizing jobs, in bytes.
@@ -80,8 +80,11 @@ def reads_with_seq(t: RunTables) -> tuple[DataFrame, DataFrame]:
 def downsize_reads(spark: SparkSession, folder: str, budget: int = DOWNSIZE_BUDGET,
                    seed: int = DEFAULT_RUN.seed) -> DataFrame:
     """Reads kept when each folder's newest snapshot is shrunk to ``budget`` bytes."""
-    ordered, reads = reads_with_seq(RunTables(spark, folder))
-    return sn.downsize_newest(ordered.select("dir", "seq"), reads, budget, seed) \
+    _, reads = reads_with_seq(RunTables(spark, folder))
+    scored = materialize(sn.score_reads(reads, seed))
+    # The newest snapshot holds every read of its folder, so the positions of
+    # chunks with reads place it as well as all positions would.
+    return sn.downsize_newest(scored.select("dir", "seq").distinct(), scored, budget) \
         .select("dir", "fastq", "read_idx")
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from readflow.functions.paths import snapshot_number
+from readflow.session import materialize
 
 # Bytes a record takes in a FASTQ file besides header, sequence and quality:
 # three line breaks, the '+' line and its line break.
@@ -119,7 +120,20 @@ def downsize(snapshot_reads: DataFrame, snapshot_cols: list[str], budget: int,
 GRID_BUCKET_BITS = 8
 
 
-def cumulative_downsize(chunks: DataFrame, reads: DataFrame, budget: int, seed: int = 0,
+def score_reads(reads: DataFrame, seed: int = 0) -> DataFrame:
+    """The narrow per-read columns downsizing needs, computed once from the wide reads.
+
+    ``reads`` has ``dir, seq, fastq, read_idx, header, sequence, quality``; the
+    result keeps the keys and adds the seeded content hash ``_h``, its grid
+    bucket ``_b`` (the hash's top bits, in hash order) and the record's FASTQ
+    bytes ``_w``. Everything after this step reads only these columns.
+    """
+    return reads.select("dir", "seq", "fastq", "read_idx", read_hash(seed).alias("_h"),
+                        record_bytes().alias("_w")) \
+        .withColumn("_b", F.shiftrightunsigned("_h", 64 - GRID_BUCKET_BITS).cast("int"))
+
+
+def cumulative_downsize(chunks: DataFrame, scored: DataFrame, budget: int,
                         snapshots: DataFrame | None = None) -> DataFrame:
     """Downsize every cumulative snapshot of every folder without expanding reads per snapshot.
 
@@ -137,7 +151,7 @@ def cumulative_downsize(chunks: DataFrame, reads: DataFrame, budget: int, seed:
     snapshot's single edge cell (one chunk, one bucket).
 
     ``chunks`` has ``dir, seq`` (every snapshot position, with or without reads);
-    ``reads`` has ``dir, seq, fastq, read_idx, header, sequence, quality``;
+    ``scored`` is ``score_reads`` of the folder's valid reads;
     ``snapshots`` optionally restricts the result to some ``dir, seq``.
 
     Returns per snapshot ``dir, seq, bytes_in, bytes_kept`` and the cut:
@@ -145,11 +159,6 @@ def cumulative_downsize(chunks: DataFrame, reads: DataFrame, budget: int, seed:
     (bytes kept inside the edge cell).
     """
     n_buckets = 1 << GRID_BUCKET_BITS
-    scored = reads.select(
-        "dir", "seq", "fastq", "read_idx",
-        read_hash(seed).alias("_h"),
-        F.shiftrightunsigned(read_hash(seed), 64 - GRID_BUCKET_BITS).cast("int").alias("_b"),
-        record_bytes().alias("_w"))
     cells = scored.groupBy("dir", "seq", "_b").agg(F.sum("_w").alias("_cw"))
     # Bytes of each bucket in each snapshot, then of all buckets up to it.
     grid = (chunks.select("dir", "seq").distinct()
@@ -212,16 +221,17 @@ def cumulative_downsize(chunks: DataFrame, reads: DataFrame, budget: int, seed:
         "edge_bucket", F.col("edge_seq").cast("int"), F.col("edge_bytes").cast("bigint"))
 
 
-def downsize_newest(chunks: DataFrame, reads: DataFrame, budget: int, seed: int = 0) -> DataFrame:
+def downsize_newest(chunks: DataFrame, scored: DataFrame, budget: int) -> DataFrame:
     """The reads kept when each folder's newest snapshot is downsized to ``budget``.
 
     The rule of ``cumulative_downsize`` applied to the last snapshot: every
     read of the buckets below the edge bucket, the edge bucket's reads of
     chunks before the edge chunk, and the edge chunk's reads in hash order
-    while they fit.
+    while they fit. ``scored`` is ``score_reads`` of the valid reads; the
+    result is its kept rows (``dir, seq, fastq, read_idx``).
     """
     newest = chunks.groupBy("dir").agg(F.max("seq").alias("seq"))
-    cut = cumulative_downsize(chunks, reads, budget, seed, newest)
+    cut = cumulative_downsize(chunks, scored, budget, newest)
     # One row per folder and kept bucket: reads of chunks before ``_upto`` are kept
     # whole, the chunk at ``_upto`` (edge bucket only) keeps a hash-order prefix.
     # Joining on (dir, bucket) spreads a hot folder over its buckets.
@@ -232,15 +242,13 @@ def downsize_newest(chunks: DataFrame, reads: DataFrame, budget: int, seed: int
     ).select(
         "dir", "_b", "edge_bytes",
         F.when(F.col("_b") == F.col("edge_bucket"), F.col("edge_seq")).alias("_upto"))
-    scored = reads.withColumn("_h", read_hash(seed)) \
-        .withColumn("_b", F.shiftrightunsigned("_h", 64 - GRID_BUCKET_BITS).cast("int")) \
-        .withColumn("_w", record_bytes()).join(plan, ["dir", "_b"])
+    scored = scored.join(plan, ["dir", "_b"])
     in_cell = Window.partitionBy("dir", "seq", "_b").orderBy("_h", "fastq", "read_idx") \
         .rowsBetween(Window.unboundedPreceding, 0)
     edge = scored.where(F.col("seq") == F.col("_upto")) \
         .withColumn("_run", F.sum("_w").over(in_cell)).where(F.col("_run") <= F.col("edge_bytes"))
     rest = scored.where(F.col("_upto").isNull() | (F.col("seq") < F.col("_upto")))
-    cols = list(reads.columns)
+    cols = ["dir", "seq", "fastq", "read_idx"]
     return rest.select(*cols).unionByName(edge.select(*cols))
 
 
@@ -336,7 +344,11 @@ def build_snapshots(ordered: DataFrame, reads: DataFrame, merge: bool = True,
             F.sum(F.when(fits, F.col("c_bytes")).otherwise(0)).over(running)
             .cast("bigint").alias("bytes_kept"))
     if merge:
-        grid = cumulative_downsize(chunks.select("dir", "seq"), reads, max_bytes, seed)
+        # The chunk order is read by the grid, the edge lookups and the result;
+        # store it once (one row per chunk) rather than derive it per branch.
+        chunks = materialize(chunks.select("dir", "fastq", "seq"))
+        grid = cumulative_downsize(chunks.select("dir", "seq"), materialize(score_reads(reads, seed)),
+                                   max_bytes)
         return chunks.join(grid, ["dir", "seq"], "left").select(
             "dir", "fastq", "seq",
             F.coalesce("bytes_in", F.lit(0)).cast("bigint").alias("bytes_in"),

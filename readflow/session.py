@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -62,3 +62,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def workspace(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/readflow/{name}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the checkpoint folder and continue from the stored copy.
+
+    For an intermediate that several later branches read: without it every
+    branch recomputes it from the source tables, and a lost executor replays the
+    whole lineage. The copy lives in the shared checkpoint folder, so any
+    executor can read it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
