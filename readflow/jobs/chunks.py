@@ -81,11 +81,10 @@ def downsize_reads(spark: SparkSession, folder: str, budget: int = DOWNSIZE_BUDG
                    seed: int = DEFAULT_RUN.seed) -> DataFrame:
     """Reads kept when each folder's newest snapshot is shrunk to ``budget`` bytes."""
     _, reads = reads_with_seq(RunTables(spark, folder))
+    # Hash and size every read once; the bucket totals, the kept buckets and
+    # the edge bucket then read only this narrow stored copy.
     scored = materialize(sn.score_reads(reads, seed))
-    # The newest snapshot holds every read of its folder, so the positions of
-    # chunks with reads place it as well as all positions would.
-    return sn.downsize_newest(scored.select("dir", "seq").distinct(), scored, budget) \
-        .select("dir", "fastq", "read_idx")
+    return sn.downsize_scored(scored, ["dir"], budget).select("dir", "fastq", "read_idx")
 
 
 def build_snapshots(spark: SparkSession, folder: str, merge: bool = True, downsize: bool = True,

@@ -75,45 +75,51 @@ def downsize(snapshot_reads: DataFrame, snapshot_cols: list[str], budget: int,
              seed: int = 0) -> DataFrame:
     """Keep a reproducible subset of whole reads of each snapshot within ``budget`` bytes.
 
-    Reads are ranked by a content hash (ties broken by their position), and each
-    snapshot keeps the longest prefix of that order that fits. The order never
-    depends on partitioning or arrival order. To avoid sorting a large snapshot
-    in one task, reads are first totalled per hash bucket (the hash's top bits,
-    which preserve its order): buckets entirely below the budget are kept,
-    buckets past it dropped, and only the one bucket where the budget runs out
-    is sorted read by read.
-
     ``snapshot_reads`` needs ``header, sequence, quality`` plus a tie-break
-    ``fastq, read_idx`` and the ``snapshot_cols`` identifying the snapshot.
+    ``fastq, read_idx`` and the ``snapshot_cols`` identifying the snapshot; the
+    rule is that of ``downsize_scored``.
+    """
+    scored = snapshot_reads.withColumn("_h", read_hash(seed)).withColumn("_w", record_bytes())
+    return downsize_scored(scored, snapshot_cols, budget).drop("_h", "_w")
+
+
+def downsize_scored(scored: DataFrame, snapshot_cols: list[str], budget: int) -> DataFrame:
+    """Keep, per snapshot, the longest prefix of its reads in hash order that fits ``budget``.
+
+    Reads are ranked by their content hash ``_h`` (ties broken by ``fastq,
+    read_idx``), so the choice never depends on partitioning or arrival order.
+    To avoid sorting a large snapshot in one task, reads are first totalled per
+    hash bucket (the hash's top bits, which preserve its order): buckets
+    entirely below the budget are kept, buckets past it dropped, and only the
+    one bucket where the budget runs out is sorted read by read.
+
+    ``scored`` has the ``snapshot_cols``, ``fastq, read_idx``, the hash ``_h``
+    and the record bytes ``_w`` (see ``score_reads``); kept rows are returned
+    with their columns unchanged.
     """
     keys = [F.col(c) for c in snapshot_cols]
-    scored = (
-        snapshot_reads
-        .withColumn("_h", read_hash(seed))
-        .withColumn("_b", F.shiftright("_h", 64 - DOWNSIZE_BUCKET_BITS))
-        .withColumn("_bytes", record_bytes())
-    )
-    buckets = scored.groupBy(*keys, "_b").agg(F.sum("_bytes").alias("_b_bytes"))
-    wb = Window.partitionBy(*keys).orderBy("_b")
+    cols = scored.columns
+    scored = scored.withColumn("_db", F.shiftright("_h", 64 - DOWNSIZE_BUCKET_BITS))
+    buckets = scored.groupBy(*keys, "_db").agg(F.sum("_w").alias("_b_bytes"))
+    wb = Window.partitionBy(*keys).orderBy("_db")
     buckets = buckets.select(
-        *keys, "_b",
+        *keys, "_db",
         (F.sum("_b_bytes").over(wb.rowsBetween(Window.unboundedPreceding, -1))).alias("_before"),
         F.sum("_b_bytes").over(wb.rowsBetween(Window.unboundedPreceding, 0)).alias("_through"),
     ).withColumn("_before", F.coalesce("_before", F.lit(0)))
-    whole = buckets.where(F.col("_through") <= budget).select(*keys, "_b")
+    whole = buckets.where(F.col("_through") <= budget).select(*keys, "_db")
     edge = buckets.where((F.col("_before") <= budget) & (F.col("_through") > budget)) \
-        .select(*keys, "_b", "_before")
-    kept_whole = scored.join(whole, [*snapshot_cols, "_b"], "left_semi")
+        .select(*keys, "_db", "_before")
+    kept_whole = scored.join(whole, [*snapshot_cols, "_db"], "left_semi")
     # Inside the edge bucket: the prefix in hash order that still fits.
-    order = Window.partitionBy(*keys, "_b").orderBy("_h", "fastq", "read_idx") \
+    order = Window.partitionBy(*keys, "_db").orderBy("_h", "fastq", "read_idx") \
         .rowsBetween(Window.unboundedPreceding, 0)
     kept_edge = (
-        scored.join(edge, [*snapshot_cols, "_b"], "inner")
-        .withColumn("_run", F.col("_before") + F.sum("_bytes").over(order))
+        scored.join(edge, [*snapshot_cols, "_db"], "inner")
+        .withColumn("_run", F.col("_before") + F.sum("_w").over(order))
         .where(F.col("_run") <= budget)
-        .drop("_before", "_run")
     )
-    return kept_whole.unionByName(kept_edge).drop("_h", "_b", "_bytes")
+    return kept_whole.select(*cols).unionByName(kept_edge.select(*cols))
 
 
 # Hash buckets of the cumulative downsizing grid (chunks x buckets per folder).
@@ -221,37 +227,6 @@ def cumulative_downsize(chunks: DataFrame, scored: DataFrame, budget: int,
         "edge_bucket", F.col("edge_seq").cast("int"), F.col("edge_bytes").cast("bigint"))
 
 
-def downsize_newest(chunks: DataFrame, scored: DataFrame, budget: int) -> DataFrame:
-    """The reads kept when each folder's newest snapshot is downsized to ``budget``.
-
-    The rule of ``cumulative_downsize`` applied to the last snapshot: every
-    read of the buckets below the edge bucket, the edge bucket's reads of
-    chunks before the edge chunk, and the edge chunk's reads in hash order
-    while they fit. ``scored`` is ``score_reads`` of the valid reads; the
-    result is its kept rows (``dir, seq, fastq, read_idx``).
-    """
-    newest = chunks.groupBy("dir").agg(F.max("seq").alias("seq"))
-    cut = cumulative_downsize(chunks, scored, budget, newest)
-    # One row per folder and kept bucket: reads of chunks before ``_upto`` are kept
-    # whole, the chunk at ``_upto`` (edge bucket only) keeps a hash-order prefix.
-    # Joining on (dir, bucket) spreads a hot folder over its buckets.
-    last_bucket = (1 << GRID_BUCKET_BITS) - 1
-    plan = cut.select(
-        "dir", "edge_bucket", "edge_seq", "edge_bytes",
-        F.explode(F.sequence(F.lit(0), F.coalesce("edge_bucket", F.lit(last_bucket)))).alias("_b"),
-    ).select(
-        "dir", "_b", "edge_bytes",
-        F.when(F.col("_b") == F.col("edge_bucket"), F.col("edge_seq")).alias("_upto"))
-    scored = scored.join(plan, ["dir", "_b"])
-    in_cell = Window.partitionBy("dir", "seq", "_b").orderBy("_h", "fastq", "read_idx") \
-        .rowsBetween(Window.unboundedPreceding, 0)
-    edge = scored.where(F.col("seq") == F.col("_upto")) \
-        .withColumn("_run", F.sum("_w").over(in_cell)).where(F.col("_run") <= F.col("edge_bytes"))
-    rest = scored.where(F.col("_upto").isNull() | (F.col("seq") < F.col("_upto")))
-    cols = ["dir", "seq", "fastq", "read_idx"]
-    return rest.select(*cols).unionByName(edge.select(*cols))
-
-
 def later_snapshots(chunks: DataFrame, snapshots: DataFrame, chunk_pos: str, snap_pos: str) -> DataFrame:
     """(chunk, snapshot) pairs of a folder where the snapshot's position is at least the chunk's.
 

@@ -71,18 +71,17 @@ def test_downsize_reads_respects_budget(spark, folder, budget):
 
 def test_downsize_ignores_partitioning(spark, folder):
     from readflow.jobs.chunks import reads_with_seq
-    from readflow.operators.snapshots import downsize, downsize_newest, score_reads
+    from readflow.operators.snapshots import downsize, downsize_scored, score_reads
     from readflow.sources.tables import RunTables
-    ordered, reads = reads_with_seq(RunTables(spark, folder))
+    _, reads = reads_with_seq(RunTables(spark, folder))
     a = downsize(reads.repartition(1), ["dir"], 20_000, 7).select("dir", "fastq", "read_idx").collect()
     b = downsize(reads.repartition(7, "read_idx"), ["dir"], 20_000, 7).select("dir", "fastq", "read_idx").collect()
     assert sorted(a) == sorted(b)
-    chunks = ordered.select("dir", "seq")
-    c = downsize_newest(chunks, score_reads(reads.repartition(1), 7), 20_000) \
+    c = downsize_scored(score_reads(reads.repartition(1), 7), ["dir"], 20_000) \
         .select("dir", "fastq", "read_idx").collect()
-    d = downsize_newest(chunks.repartition(5), score_reads(reads.repartition(7, "read_idx"), 7), 20_000) \
+    d = downsize_scored(score_reads(reads.repartition(7, "read_idx"), 7), ["dir"], 20_000) \
         .select("dir", "fastq", "read_idx").collect()
-    assert sorted(c) == sorted(d)
+    assert sorted(c) == sorted(d) == sorted(a)
 
 
 @pytest.mark.parametrize("budget", [250_000, 20_000, 900])
