@@ -97,3 +97,29 @@ def test_build_snapshots_bounds(spark, folder, budget):
             assert r.bytes_kept == r.bytes_in
         else:
             assert r.bytes_kept > budget - largest[r.dir]
+
+
+@pytest.mark.parametrize("budget", [250_000, 20_000, 900])
+def test_build_snapshots_matches_prefix_rule(spark, folder, budget):
+    """Each snapshot keeps the longest prefix of its reads, ordered by (hash bucket,
+    chunk position, hash, fastq, read_idx), that fits the budget. The hashes come
+    from Spark; the rule is applied snapshot by snapshot in pandas."""
+    from readflow.config import DEFAULT_RUN
+    from readflow.jobs.chunks import reads_with_seq
+    from readflow.operators.snapshots import score_reads
+    from readflow.sources.tables import RunTables
+    ordered, reads = reads_with_seq(RunTables(spark, folder))
+    scored = score_reads(reads, DEFAULT_RUN.seed).toPandas()
+    positions = ordered.select("dir", "seq").toPandas()
+    expected = {}
+    for d, snaps in positions.groupby("dir"):
+        mine = scored[scored.dir == d]
+        for s in snaps.seq:
+            snap = mine[mine.seq <= s].sort_values(["_b", "seq", "_h", "fastq", "read_idx"])
+            run = snap._w.cumsum()
+            fit = run[run <= budget]
+            expected[(d, int(s))] = (int(snap._w.sum()), int(fit.iloc[-1]) if len(fit) else 0)
+    got = chunks.build_snapshots(spark, folder, max_bytes=budget).toPandas()
+    assert len(got) == len(expected)
+    for r in got.itertuples(index=False):
+        assert (r.bytes_in, r.bytes_kept) == expected[(r.dir, r.seq)]
