@@ -9,6 +9,7 @@ session's checkpoint root. Logical paths recorded in the tables (such as
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,7 +24,7 @@ from readflow.operators import policies as pol
 from readflow.operators import snapshots as sn
 from readflow.operators.chunks import epoch_micros
 from readflow.session import workspace
-from readflow.sinks.files import write_fastq_files, write_sheets
+from readflow.sinks.files import assemble_files, remove_own_folder, write_fastq_files, write_sheets
 from readflow.sinks.publish import publish_files as publish
 from readflow.sinks.tables import append_rows, write_processed as store_processed
 from readflow.sources.tables import RunTables
@@ -43,6 +44,38 @@ def snapshot_records(processed: DataFrame, reads: DataFrame) -> DataFrame:
     return reads.where(sn.is_valid_read()).join(members, ["dir", "fastq"])
 
 
+def write_snapshot_files(processed: DataFrame, reads: DataFrame, out: str,
+                         only: DataFrame | None = None) -> int:
+    """Write one gzipped FASTQ file per recorded snapshot (or per ``merged`` in ``only``).
+
+    Snapshot m of a folder holds the valid records of every chunk numbered up to
+    m, in (chunk number, fastq, read_idx) order, so a record sits in many
+    snapshots. Each (folder, chunk number) group is compressed once, as one gzip
+    member, and every snapshot file is then assembled by concatenating its
+    members in number order (a sequence of gzip members is one gzip file). The
+    records are compressed once however many snapshots share them; assembly is a
+    byte copy on the executors, one task per snapshot file. Returns the number of
+    files written.
+    """
+    spark = processed.sparkSession
+    pairs = sn.recorded_snapshots(processed)
+    if only is not None:
+        pairs = pairs.join(only.select("merged").distinct(), "merged", "left_semi")
+    members_root = f"{out.rstrip('/')}/_members-{uuid.uuid4().hex}"
+    member_key = F.concat(F.col("dir"), F.lit("/"), F.col("number").cast("string"), F.lit(".fastq.gz"))
+    chunk_numbers = pairs.select("dir", "fastq", "number").distinct()
+    records = reads.where(sn.is_valid_read()).join(chunk_numbers, ["dir", "fastq"]) \
+        .withColumn("_member", member_key)
+    write_fastq_files(records, "_member", ["fastq", "read_idx"], members_root)
+    parts = pairs.select("merged", "dir", "number").distinct().select(
+        F.col("merged").alias("target"),
+        F.concat(F.lit(members_root + "/"), F.regexp_replace(member_key, "^/+", "")).alias("part"),
+        F.col("number").alias("pos"))
+    written = assemble_files(parts, out).count()
+    remove_own_folder(spark, members_root)
+    return written
+
+
 def write_snapshots(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
     """Write one gzipped FASTQ file per recorded snapshot and return each snapshot's
     reads and uncompressed bytes.
@@ -51,8 +84,7 @@ def write_snapshots(spark: SparkSession, folder: str, out_root: str | None = Non
     """
     t = RunTables(spark, folder)
     out = out_root or workspace(spark, "snapshots")
-    records = snapshot_records(t.processed_chunks, t.fastq_reads)
-    write_fastq_files(records, "merged", ["number", "fastq", "read_idx"], out)
+    write_snapshot_files(t.processed_chunks, t.fastq_reads, out)
     return sn.snapshot_sizes(t.processed_chunks, t.fastq_reads)
 
 
@@ -128,10 +160,7 @@ def publish_files(spark: SparkSession, folder: str, out: str | None = None,
     root = out or workspace(spark, "publish")
     local, staging = f"{root}/local", f"{root}/staging"
     selected = pol.apply_policy(t.processed_chunks, config.policy, config.step)
-    members = sn.recorded_snapshots(t.processed_chunks).join(
-        selected.select("merged").distinct(), "merged", "left_semi")
-    records = t.fastq_reads.where(sn.is_valid_read()).join(members, ["dir", "fastq"])
-    write_fastq_files(records, "merged", ["number", "fastq", "read_idx"], local)
+    write_snapshot_files(t.processed_chunks, t.fastq_reads, local, selected)
     sheet_file = f"{config.tag}_delivery_metadata.tsv"
     sheet_path = f"/metadata_dir/{sheet_file}"
     sheet = md.metadata_rows(selected, config.tag).withColumn("sheet_name", F.lit(sheet_path))

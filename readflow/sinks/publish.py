@@ -37,8 +37,8 @@ def _copy_missing(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 parent = dst_path.rsplit("/", 1)[0]
                 filesystem.create_dir(parent, recursive=True)
                 partial = f"{dst_path}.partial-{uuid.uuid4().hex}"
-                with src_fs.open_input_stream(src_path) as reader, \
-                        filesystem.open_output_stream(partial) as writer:
+                with src_fs.open_input_stream(src_path, compression=None) as reader, \
+                        filesystem.open_output_stream(partial, compression=None) as writer:
                     while True:
                         block = reader.read(1 << 22)
                         if not block:
