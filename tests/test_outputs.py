@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from brute import load, number, valid_reads
 from readflow.jobs import outputs
 from readflow.sources.files import read_fastq, read_sheet_files
+from readflow.sources.tables import RunTables
 
 
 def test_snapshot_files_round_trip(spark, folder):
@@ -77,3 +78,42 @@ def test_publish_is_idempotent(spark, folder):
     second = outputs.publish_files(spark, folder, out).where(~F.col("copied")).toPandas()
     assert len(second) == len(first) and (second.status == 2).all()
     assert pd.Series(first.remote_path).is_unique
+
+
+def test_assemble_files_concatenates_gzip_members_in_order(spark):
+    import gzip
+
+    from readflow.sinks.files import assemble_files
+
+    root = tempfile.mkdtemp(prefix="rf-assemble-")
+    parts_dir = os.path.join(root, "parts")
+    os.makedirs(parts_dir)
+    texts = {"a": b"@r1\nAC\n+\nII\n", "b": b"@r2 x y\nG\n+\n@\n", "c": b""}
+    for name, body in texts.items():
+        with gzip.open(os.path.join(parts_dir, f"{name}.gz"), "wb") as fh:
+            fh.write(body)
+    rows = [
+        ("/s/one.fastq.gz", f"{parts_dir}/b.gz", 2),
+        ("/s/one.fastq.gz", f"{parts_dir}/a.gz", 1),
+        ("/s/one.fastq.gz", f"{parts_dir}/missing.gz", 3),
+        ("/s/one.fastq.gz", f"{parts_dir}/c.gz", 4),
+        ("/s/two.fastq.gz", f"{parts_dir}/b.gz", 1),
+        ("/s/none.fastq.gz", f"{parts_dir}/missing.gz", 1),
+    ]
+    parts = spark.createDataFrame(rows, "target string, part string, pos int")
+    out = os.path.join(root, "out")
+    written = {r.target: r.parts for r in assemble_files(parts, out).collect()}
+    assert written == {"/s/one.fastq.gz": 3, "/s/two.fastq.gz": 1}
+    with gzip.open(os.path.join(out, "s/one.fastq.gz")) as fh:
+        assert fh.read() == texts["a"] + texts["b"]
+    with gzip.open(os.path.join(out, "s/two.fastq.gz")) as fh:
+        assert fh.read() == texts["b"]
+    assert sorted(os.listdir(os.path.join(out, "s"))) == ["one.fastq.gz", "two.fastq.gz"]
+
+
+def test_snapshot_files_leave_no_member_folder(spark, folder):
+    out = tempfile.mkdtemp(prefix="rf-snap-members-")
+    t = RunTables(spark, folder)
+    n = outputs.write_snapshot_files(t.processed_chunks, t.fastq_reads, out)
+    assert n > 0
+    assert not [name for name in os.listdir(out) if name.startswith("_members-")]
