@@ -24,9 +24,11 @@ from readflow.operators import policies as pol
 from readflow.operators import snapshots as sn
 from readflow.operators.chunks import epoch_micros
 from readflow.session import workspace
-from readflow.sinks.files import assemble_files, remove_own_folder, write_fastq_files, write_sheets
+from readflow.sinks.files import (assemble_files, qualified_path, remove_own_folder, write_fastq_files,
+                                  write_sheets)
 from readflow.sinks.publish import publish_files as publish
 from readflow.sinks.tables import append_rows, write_processed as store_processed
+from readflow.sources.files import list_chunk_files, read_fastq
 from readflow.sources.tables import RunTables
 
 GLOBAL_SHEET = "run_metadata.tsv"
@@ -88,6 +90,48 @@ def write_snapshots(spark: SparkSession, folder: str, out_root: str | None = Non
     return sn.snapshot_sizes(t.processed_chunks, t.fastq_reads)
 
 
+# Largest file the analysis platform accepts for upload: 400 MB.
+PLATFORM_FILE_LIMIT = 400_000_000
+
+
+def snapshot_files(spark: SparkSession, folder: str, out_root: str | None = None,
+                   limit: int = PLATFORM_FILE_LIMIT) -> DataFrame:
+    """Write every recorded snapshot, then read the written files back.
+
+    One row per written file: its snapshot path and sample folder, its size on
+    disk (compressed), the records and uncompressed record bytes read back from
+    it, and whether it is larger than the platform accepts for one upload.
+    Checking the files themselves, not the plan that wrote them, catches a file
+    that was cut short or holds the wrong records before it is delivered. A
+    snapshot without valid reads has no file and no row.
+
+    The listing reads no contents; reading back is one task per file (a gzip
+    stream is sequential), and records are totalled per file map-side.
+    """
+    t = RunTables(spark, folder)
+    out = out_root or workspace(spark, "snapshots")
+    write_snapshot_files(t.processed_chunks, t.fastq_reads, out)
+    root = qualified_path(spark, out)
+
+    def relative(path: Column) -> Column:
+        return F.when(path.startswith(root + "/"), F.substring(path, len(root) + 2, 1 << 30))
+
+    listed = list_chunk_files(spark, out, "*.fastq.gz").select(
+        relative(F.col("path")).alias("_rel"), F.col("size_bytes").alias("file_bytes"))
+    back = read_fastq(spark, out, "*.fastq.gz")
+    counted = back.groupBy("dir", "fastq").agg(
+        F.count(F.lit(1)).alias("n_reads"), F.sum(sn.record_bytes()).alias("n_bytes")) \
+        .select(relative(F.concat(F.col("dir"), F.lit("/"), F.col("fastq"))).alias("_rel"),
+                "n_reads", "n_bytes")
+    owners = t.processed_chunks.groupBy("merged").agg(F.min("dir").alias("dir")) \
+        .withColumn("_rel", F.regexp_replace("merged", "^/+", ""))
+    return owners.join(listed, "_rel").join(counted, "_rel", "left").select(
+        "merged", "dir", "file_bytes",
+        F.coalesce("n_reads", F.lit(0)).cast("bigint").alias("n_reads"),
+        F.coalesce("n_bytes", F.lit(0)).cast("bigint").alias("n_bytes"),
+        (F.col("file_bytes") > F.lit(limit)).alias("over_limit"))
+
+
 def write_processed(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Store the processed-chunk record partitioned by cycle and read it back."""
     t = RunTables(spark, folder)

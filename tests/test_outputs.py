@@ -117,3 +117,26 @@ def test_snapshot_files_leave_no_member_folder(spark, folder):
     n = outputs.write_snapshot_files(t.processed_chunks, t.fastq_reads, out)
     assert n > 0
     assert not [name for name in os.listdir(out) if name.startswith("_members-")]
+
+
+def test_snapshot_files_read_back_match_the_files(spark, folder):
+    import gzip
+
+    from readflow.operators.snapshots import snapshot_sizes
+
+    out = tempfile.mkdtemp(prefix="rf-snap-files-")
+    limit = 2_000
+    got = outputs.snapshot_files(spark, folder, out, limit).toPandas().set_index("merged")
+    t = RunTables(spark, folder)
+    sizes = snapshot_sizes(t.processed_chunks, t.fastq_reads).toPandas().set_index("merged")
+    written = sizes[sizes.n_reads > 0]
+    assert sorted(got.index) == sorted(written.index)
+    for merged, row in got.iterrows():
+        path = os.path.join(out, merged.lstrip("/"))
+        with gzip.open(path, "rb") as fh:
+            text = fh.read()
+        assert row.file_bytes == os.path.getsize(path)
+        assert row.n_bytes == len(text) == written.loc[merged, "n_bytes"]
+        assert row.n_reads == text.count(b"\n") // 4 == written.loc[merged, "n_reads"]
+        assert row.dir == written.loc[merged, "dir"]
+        assert bool(row.over_limit) == (os.path.getsize(path) > limit)
