@@ -67,8 +67,13 @@ def cumulative_merge(ordered: DataFrame, reads: DataFrame) -> DataFrame:
 
 
 def read_hash(seed: int) -> Column:
-    """A reproducible per-read priority: depends only on the seed and the record's content."""
-    return F.xxhash64(F.lit(seed), "header", "sequence", "quality")
+    """A reproducible per-read priority: depends only on the seed and the read.
+
+    The read's place (chunk file and index) is hashed with its content, so
+    reads with equal content, however many, still spread over all hash buckets
+    instead of piling into one bucket that a single task would have to order.
+    """
+    return F.xxhash64(F.lit(seed), "fastq", "read_idx", "header", "sequence", "quality")
 
 
 def downsize(snapshot_reads: DataFrame, snapshot_cols: list[str], budget: int,

@@ -123,3 +123,19 @@ def test_build_snapshots_matches_prefix_rule(spark, folder, budget):
     assert len(got) == len(expected)
     for r in got.itertuples(index=False):
         assert (r.bytes_in, r.bytes_kept) == expected[(r.dir, r.seq)]
+
+
+def test_reads_with_equal_content_spread_over_buckets(spark):
+    """A folder whose reads all have the same content still fills many hash
+    buckets, and downsizing it keeps whole reads within the budget."""
+    from readflow.operators.snapshots import GRID_BUCKET_BITS, downsize_scored, score_reads
+    rows = [("/run/barcode01", 0, "c0.fastq", i, "@same read", "ACGT", "IIII") for i in range(2000)]
+    rows += [("/run/barcode02", 0, "c0.fastq", 0, "@lone read", "A", "I")]
+    reads = spark.createDataFrame(
+        rows, "dir string, seq int, fastq string, read_idx bigint, header string, sequence string, quality string")
+    scored = score_reads(reads, 0)
+    buckets = scored.where("dir = '/run/barcode01'").select("_b").distinct().count()
+    assert buckets > (1 << GRID_BUCKET_BITS) // 2
+    record = len("@same read") + 4 + 4 + 5
+    kept = downsize_scored(scored, ["dir"], 100 * record + 3).groupBy("dir").count().collect()
+    assert dict((r.dir, r["count"]) for r in kept) == {"/run/barcode01": 100, "/run/barcode02": 1}
