@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from readflow.llm.batches import in_small_batches
 from readflow.llm.words import LETTERS_AND_DIGITS, hash_runs, hash_words, mix, text_groups
 
 SEED_WORDS, LEAST_WORDS = 3, 5
@@ -217,7 +218,7 @@ def with_leaks(documents: DataFrame, benchmark: DataFrame, name: str, similarity
     """The documents with an array column ``name`` of the benchmark passages that they contain."""
     none = F.array().cast("array<struct<item_id:bigint,edits:int,words:int>>")
     found = [leaked_passages("text", i) for i in passage_indexes(benchmark, similarity)]
-    return documents.withColumn(name, F.concat(*found) if found else none)
+    return in_small_batches(documents).withColumn(name, F.concat(*found) if found else none)
 
 
 def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -22,44 +22,47 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from readflow.llm.batches import in_small_batches
 from readflow.session import materialize
 
 #: Pieces packed together in one task, and words whose tokens a task remembers.
-GROUP_PIECES, REMEMBERED = 200_000, 1_000_000
+GROUP_PIECES, REMEMBERED = 200_000, 300_000
 PIECE = "piece int, start long, length long, ids_crc32 long"
 TWO_SPACES, WORD_BORDER = re.compile(r"\s\s"), re.compile(r"(?<=\S) (?=\S)")
 
 
-class WordEncoder:
-    """Token ids of whole texts, as 32-bit integers in the machine's byte order.
-
-    Made for byte-level vocabularies whose words start with the space before them:
-    such a space between two visible characters always begins a new token, so texts
-    are cut there and each distinct word is tokenized once.
-    """
+class WordTokens(dict):
+    """Token ids of words with the space before them, as 32-bit integers; found once and remembered."""
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # in a text, their names are ordinary text
-        self.known: dict[str, bytes] = {}  # by word, without the space before it
+
+    def ids(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        self[word] = found = self.ids(" " + word)
+        return found
 
     def encode(self, text: str) -> bytes:
+        """Token ids of a whole text.
+
+        Made for byte-level vocabularies whose words start with the space before them: such a
+        space between two visible characters always begins a new token, so texts are cut there.
+        """
         first, *words = WORD_BORDER.split(text) if TWO_SPACES.search(text) else text.split(" ")
-        new = list(set(words).difference(self.known))
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = list(set(words))
-        tokens = self.tokenizer.encode_batch([first, *[" " + w for w in new]], add_special_tokens=False)
-        ids = [array("I", t.ids).tobytes() for t in tokens]
-        self.known.update(zip(new, ids[1:]))
-        return ids[0] + b"".join(map(self.known.__getitem__, words))
+        return self.ids(first) + b"".join(map(self.__getitem__, words))
 
 
 @lru_cache(maxsize=1)
-def _encoder(path: str) -> WordEncoder:
-    return WordEncoder(path)
+def _encoder(path: str) -> WordTokens:
+    return WordTokens(path)
 
 
 def cut_pieces(ids: bytes, capacity: int) -> list[dict]:
@@ -173,5 +176,5 @@ def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = 1024, e
     ``tokenizer`` is a tokenizer file that every executor can read. An empty or NULL text
     is its end token alone. Repeated rows are packed each by themselves.
     """
-    cut = documents.select("doc_id", F.explode(token_pieces("text", tokenizer, end_id, capacity)).alias("x"))
+    cut = in_small_batches(documents).select("doc_id", F.explode(token_pieces("text", tokenizer, end_id, capacity)).alias("x"))
     return pack_pieces(materialize(cut.select("doc_id", "x.*")), capacity)

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from readflow.llm.batches import in_small_batches
 from readflow.llm.calibration import fit_sigmoid, sigmoid
 from readflow.llm.sampling import hash_fold, labelled_texts
 
@@ -100,7 +101,7 @@ class QuadraticDiscriminant:
 
 def fit_quality(documents: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> QuadraticDiscriminant:
     """A model of ``labels.quality`` from about ``fit_rows`` labelled texts outside the held-out fold."""
-    texts = labelled_texts(documents, labels, "quality", FOLDS, HELD_OUT_FOLD, fit_rows)
+    texts = labelled_texts(in_small_batches(documents), labels, "quality", FOLDS, HELD_OUT_FOLD, fit_rows)
 
     @F.arrow_udf("array<double>")
     def statistics(text: pa.Array) -> pa.Array:

@@ -29,6 +29,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from readflow.llm.batches import in_small_batches
 from readflow.llm.components import connected_components
 from readflow.session import materialize
 
@@ -198,7 +199,7 @@ def near_duplicate_groups(documents: DataFrame, shingle: int, max_bits: int) ->
     most ``max_bits`` differing bits. NULL and empty texts have fingerprint 0 and
     link like any other; NULL ids count only where a group has no other id.
     """
-    prints = materialize(documents.select("doc_id", simhash("text", shingle).alias("fp")))
+    prints = materialize(in_small_batches(documents).select("doc_id", simhash("text", shingle).alias("fp")))
     distinct = materialize(prints.groupBy("fp").agg(F.min("doc_id").alias("least_id")))
     roots = connected_components(fingerprint_links(distinct, max_bits))
     placed = distinct.join(roots, distinct["fp"] == roots["node"], "left").select(

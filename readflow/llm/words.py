@@ -8,7 +8,7 @@ from functools import lru_cache
 import numpy as np
 
 #: Texts are hashed together in groups of about this many bytes, which bounds a task's memory.
-GROUP_BYTES = 4_000_000
+GROUP_BYTES = 1_000_000
 
 _random = np.random.default_rng(20260302)
 _BYTE_VALUE = _random.integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -62,7 +62,7 @@ def hash_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         return np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
     starts, ends = edge[0::2], edge[1::2]
     # A word's hash is a polynomial in its bytes, taken from the start of the data and shifted back by the inverse.
-    power, inverse = _powers(1 << max(22, int(len(data)).bit_length()))
+    power, inverse = _powers(1 << max(20, int(len(data)).bit_length()))
     sums = np.add.reduceat(_BYTE_VALUE[data] * power[:len(data)], starts)
     hashes = mix(sums * inverse[starts] + (ends - starts).astype(np.uint64))
     return hashes, np.searchsorted(starts, np.cumsum([0, *[len(t) + 1 for t in texts]]))
