@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from readflow.llm import contamination, packing, private_data, quality, simhash
+from readflow.llm import contamination, language, packing, phrases, private_data, quality, simhash, substrings, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -37,3 +37,23 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 1024 tokens."""
     return packing.pack_documents(_table(spark, folder, "documents"),
                                   os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document."""
+    return toxicity.score_toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document."""
+    return language.identify_languages(_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of 13 words or more that an earlier one has."""
+    return substrings.remove_repeated_passages(_table(spark, folder, "documents"))
+
+
+def phrase_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Phrase fingerprints of every document and of an edited version of it."""
+    return phrases.fingerprint_edits(_table(spark, folder, "documents"))
