@@ -7,7 +7,7 @@ validators (ETag, or else Last-Modified) agree.
 ``captures`` has record_id, url, captured_at (timestamp), kind (``response`` or ``revisit``),
 headers (map of strings) and payload; more columns are ignored. Rows with NULL in url or captured_at
 can't be placed in time and stay unresolved. Of responses at the same time, the one with the
-greatest record_id counts as the latest. Header names don't depend on case.
+greatest record_id counts as the latest. Of rows with the same record_id, one counts. Header names don't depend on case.
 """
 
 from __future__ import annotations
@@ -57,10 +57,10 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     ends = ends.select("url", "stretch", F.max("end").over(
         Window.partitionBy("url").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)).alias("before"))
     placed = near.join(ends, ["url", "stretch"], "left").select(
-        "record_id", F.coalesce("near", "before")["record_id"].alias("response_id"))
-    revisit = rows.where("kind = 'revisit'").select("record_id", "url", "captured_at", F.col("headers").alias("new"))
+        "record_id", F.coalesce("near", "before")["record_id"].alias("response_id")).dropDuplicates(["record_id"])
+    revisit = rows.where("kind = 'revisit'").select("record_id", "url", "captured_at", F.col("headers").alias("new")).dropDuplicates(["record_id"])
     response = captures.where("kind = 'response'").select(
-        F.col("record_id").alias("response_id"), _lower_names(F.col("headers")).alias("old"), "payload")
+        F.col("record_id").alias("response_id"), _lower_names(F.col("headers")).alias("old"), "payload").dropDuplicates(["response_id"])
     found = revisit.join(placed, "record_id", "left").join(response, "response_id", "left")
 
     same = lambda name: F.regexp_replace(F.col("new")[name], "^W/", "") == F.regexp_replace(F.col("old")[name], "^W/", "")
