@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readflow.llm.batches import in_small_batches
@@ -31,6 +31,9 @@ from readflow.llm.words import hash_runs, hash_words, text_groups
 WINDOW = 13
 #: Suffixes whose subtree is built in one task, bytes of a packed hash, and prefixes that are told apart.
 GROUP_SUFFIXES, PACKED, PREFIXES = 2_000_000, 7, 1 << 16
+#: Documents whose passages are cut together.
+BUNDLE_DOCUMENTS = 500
+PACKED_ROWS = "key long, ids array<long>, counts array<int>, hashes binary"
 
 
 def suffixes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -55,14 +58,28 @@ def unpack(data: bytes) -> np.ndarray:
     return rows.view("<u8").ravel()
 
 
-def _packed_by_document(doc: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
-    """One row for each document: its id and its packed hashes."""
-    order = np.argsort(doc, kind="stable")
-    ids, first = np.unique(doc[order], return_index=True)
-    offsets = (np.append(first, len(doc)) * PACKED).astype(np.int32)
-    data = pa.py_buffer(pack(hashes[order]).tobytes())
-    column = pa.BinaryArray.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(offsets), data])
-    return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), column], ["doc_id", "hashes"])
+def _packed_rows(key: np.ndarray, doc: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
+    """One row for each key: its documents, how many hashes each of them has, and the packed hashes in that order."""
+    order = np.lexsort((doc, key))
+    key, doc, hashes = key[order], doc[order], hashes[order]
+    cuts = np.flatnonzero(np.diff(key, prepend=key[:1] - 1)).tolist()
+    ids, counts, packed = [], [], []
+    for a, b in zip(cuts, [*cuts[1:], len(key)]):
+        own, n = np.unique(doc[a:b], return_counts=True)
+        ids.append(own)
+        counts.append(n.astype(np.int32))
+        packed.append(pack(hashes[a:b]).tobytes())
+    return pa.RecordBatch.from_arrays(
+        [pa.array(key[cuts], pa.int64()), pa.array(ids, pa.list_(pa.int64())), pa.array(counts, pa.list_(pa.int32())),
+         pa.array(packed, pa.binary())], ["key", "ids", "counts", "hashes"])
+
+
+def _unpacked_rows(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The documents and hashes of packed rows."""
+    if not len(rows):
+        return np.empty(0, np.int64), np.empty(0, np.uint64)
+    ids, counts = (np.concatenate([np.asarray(x, np.int64) for x in rows.column(c).to_pylist()]) for c in ("ids", "counts"))
+    return np.repeat(ids, counts), unpack(b"".join(rows.column("hashes").to_pylist()))
 
 
 def _leaves(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -104,74 +121,79 @@ def _groups(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return first, splits
 
 
-def repeated_passages(documents: DataFrame) -> DataFrame:
-    """(doc_id, hashes): packed hashes of the suffixes whose passage also starts in a document with a lesser id."""
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
+def _bundles(documents: DataFrame) -> int:
+    """How many bundles the documents are dealt into by their id: a prime, so that regular gaps between ids do no harm."""
+    n = 3 + documents.count() // BUNDLE_DOCUMENTS
+    while any(n % k == 0 for k in range(2, int(n ** 0.5) + 1)):
+        n += 1
+    return n
+
+
+def repeated_passages(rows: DataFrame, bundles: int) -> DataFrame:
+    """For (doc_id, text): the suffixes whose passage also starts in a document with a lesser id, packed by bundle."""
     first, splits = _groups(rows)
 
     def nearby(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for hashes, _, doc, least in _leaves(batch):
-                yield _packed_by_document(doc[doc > least], hashes[doc > least])
+                later = doc > least
+                yield _packed_rows(doc[later] % bundles, doc[later], hashes[later])
 
     def leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for hashes, prefix, doc, least in _leaves(batch):
-                kept = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]))
-                hashes, doc = hashes[kept], least[kept]
-                group = first[prefix[kept]] + (hashes >> np.uint64(40)).astype(np.int64) % splits[prefix[kept]]
-                order = np.lexsort((doc, group))
-                hashes, doc, group = hashes[order], doc[order], group[order]
-                cuts = np.flatnonzero(np.diff(group, prepend=-1))
-                out = []
-                for a, b in zip(cuts.tolist(), [*cuts[1:].tolist(), len(group)]):
-                    ids, n = np.unique(doc[a:b], return_counts=True)
-                    out.append((int(group[a]), ids, n.astype(np.int32), pack(hashes[a:b]).tobytes()))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([o[0] for o in out], pa.int64()), pa.array([o[1] for o in out], pa.list_(pa.int64())),
-                     pa.array([o[2] for o in out], pa.list_(pa.int32())), pa.array([o[3] for o in out], pa.binary())],
-                    ["group", "ids", "counts", "hashes"])
+            for hashes, prefix, _, least in _leaves(batch):
+                node = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]))
+                hashes, prefix, doc = hashes[node], prefix[node], least[node]
+                yield _packed_rows(first[prefix] + (hashes >> np.uint64(40)).astype(np.int64) % splits[prefix], doc, hashes)
 
     def subtree(table: pa.Table) -> pa.Table:
-        ids, counts = (np.concatenate([np.asarray(x, np.int64) for x in table.column(c).to_pylist()]) for c in ("ids", "counts"))
-        doc, hashes = np.repeat(ids, counts), unpack(b"".join(table.column("hashes").to_pylist()))
+        doc, hashes = _unpacked_rows(table)
         order = np.argsort(hashes)
         hashes, doc = hashes[order], doc[order]
         node = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]))
         later = doc > np.repeat(np.minimum.reduceat(doc, node), np.diff(node, append=len(doc)))
-        return pa.Table.from_batches([_packed_by_document(doc[later], hashes[later])])
-
-    found = "doc_id long, hashes binary"
-    spread = rows.mapInArrow(leaves, "group long, ids array<long>, counts array<int>, hashes binary")
-    return rows.mapInArrow(nearby, found).unionByName(spread.groupBy("group").applyInArrow(subtree, found))
-
-
-def without_passages(text: Column, hashes: Column) -> Column:
-    """Struct (words, removed, kept) of a text without the passages whose packed hashes are given."""
-    kind = pa.struct([("words", pa.int64()), ("removed", pa.int64()), ("kept", pa.string())])
-
-    @F.arrow_udf("struct<words:long,removed:long,kept:string>")
-    def remove(texts: pa.Array, found: pa.Array) -> pa.Array:
-        out = []
-        for data, own in zip(texts.cast(pa.binary()).to_pylist(), found.to_pylist()):
-            words = (data or b"").split()
-            kept = words
-            if own:
-                starts = np.flatnonzero(np.isin(unpack(pack(hash_runs(hash_words([data])[0], WINDOW)).tobytes()),
-                                                unpack(b"".join(own))))
-                edges = np.bincount(starts, minlength=len(words) + 1) - np.bincount(starts + WINDOW, minlength=len(words) + 1)
-                covered = np.cumsum(edges)[:len(words)] > 0
-                kept = [w for w, gone in zip(words, covered.tolist()) if not gone]
-            out.append({"words": len(words), "removed": len(words) - len(kept), "kept": b" ".join(kept).decode()})
-        return pa.array(out, kind)
-
-    return remove(text, hashes)
+        return pa.Table.from_batches([_packed_rows(doc[later] % bundles, doc[later], hashes[later])])
+
+    return rows.mapInArrow(nearby, PACKED_ROWS).unionByName(
+        rows.mapInArrow(leaves, PACKED_ROWS).groupBy("key").applyInArrow(subtree, PACKED_ROWS))
+
+
+def cut_words(text: bytes, hashes: np.ndarray) -> tuple[int, list[bytes]]:
+    """The number of words of a text, and those outside the passages with the given hashes."""
+    words = text.split()
+    if not len(hashes):
+        return len(words), words
+    own = unpack(pack(hash_runs(hash_words([text])[0], WINDOW)).tobytes())
+    starts, size = np.flatnonzero(np.isin(own, hashes)), len(words) + 1
+    covered = np.cumsum(np.bincount(starts, minlength=size) - np.bincount(starts + WINDOW, minlength=size)) > 0
+    return len(words), [w for w, gone in zip(words, covered.tolist()) if not gone]
+
+
+def without_repeated_passages(documents: DataFrame) -> DataFrame:
+    """doc_id, n_words, n_removed and the kept words, joined by spaces, for every document."""
+    known = in_small_batches(documents).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    bundles = _bundles(known)
+    found = repeated_passages(known.where("doc_id is not null and text is not null"), bundles)
+
+    def cut(texts: pa.Table, passages: pa.Table) -> pa.Table:
+        doc, hashes = _unpacked_rows(passages)
+        order = np.argsort(doc, kind="stable")
+        doc, hashes, out = doc[order], hashes[order], []
+        for doc_id, text in zip(texts.column("doc_id").to_pylist(), texts.column("text").cast(pa.binary()).to_pylist()):
+            own = [] if doc_id is None else hashes[slice(*np.searchsorted(doc, [doc_id, doc_id + 1]))]
+            count, kept = cut_words(text or b"", own)
+            out.append((doc_id, count, count - len(kept), b" ".join(kept).decode()))
+        columns = list(zip(*out)) or [()] * 4
+        return pa.table([pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.string()))],
+                        names=["doc_id", "n_words", "n_removed", "kept"])
+
+    # Rows without an id are spread by their text.
+    bundle = F.pmod(F.coalesce("doc_id", F.xxhash64("text")), F.lit(bundles))
+    return (known.withColumn("key", bundle).groupBy("key").cogroup(found.groupBy("key"))
+            .applyInArrow(cut, "doc_id long, n_words long, n_removed long, kept string"))
 
 
 def remove_repeated_passages(documents: DataFrame) -> DataFrame:
-    """doc_id, n_words, n_removed and the SHA-256 of the kept words, joined by spaces, for every document."""
-    found = repeated_passages(in_small_batches(documents)).groupBy("doc_id").agg(F.collect_list("hashes").alias("hashes"))
-    joined = documents.select("doc_id", "text").join(found, "doc_id", "left")
-    kept = joined.select("doc_id", without_passages(F.col("text"), F.col("hashes")).alias("x"))
-    return kept.select("doc_id", F.col("x.words").alias("n_words"), F.col("x.removed").alias("n_removed"),
-                       F.sha2("x.kept", 256).alias("kept_sha256"))
+    """doc_id, n_words, n_removed and the SHA-256 of the kept words for every document."""
+    return without_repeated_passages(documents).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
