@@ -106,7 +106,8 @@ def group_bits(total: int, both: np.ndarray, parts: int) -> list[list[int]]:
 
 def probe_masks(total: int, both: np.ndarray, max_bits: int) -> list[int]:
     """For each kind of probe key, the fingerprint bits that it keeps."""
-    p = np.diag(both) / max(1, total)
+    total = max(1, total)
+    p = np.diag(both) / total
     differ = 2 * p * (1 - p)
     best: tuple[float, list[int]] = (float("inf"), [])
     for parts in range(1, max_bits + 2):
