@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from readflow.session import materialize
+
 
 def _sort_key(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -29,7 +31,9 @@ def row_number_over(df: DataFrame, group_cols: list[str], order_cols: list, name
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g) for g in group_cols] + [_sort_key(o) for o in order_cols]
-    ordered = (
+    # Stored once: range borders are sampled anew by every exchange, so the counts and
+    # the rows must come from the same one.
+    ordered = materialize(
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_rn_part", F.spark_partition_id())

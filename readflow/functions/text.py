@@ -41,8 +41,8 @@ def last_line(c) -> Column:
     A final line break ends the last line rather than starting an empty one, so
     'a\\n/b\\n' gives '/b' while 'a\\n\\n' gives ''. NULL stays NULL.
     """
-    trimmed = F.regexp_replace(_col(c), LINE_BREAK + r"\z", "")
-    return F.regexp_extract(trimmed, rf"(?s)((?:(?!{LINE_BREAK_CLASS}).)*)\z", 1)
+    lines = F.regexp_replace(_col(c), LINE_BREAK, "\n")
+    return F.substring_index(F.regexp_replace(lines, r"\n\z", ""), "\n", -1)
 
 
 def contains(c, needle: str) -> Column:

@@ -12,6 +12,8 @@ from readflow.config import DEFAULT_RUN, RunConfig
 from readflow.jobs import sqlparts as sp
 from readflow.functions.status import UPLOADED
 from readflow.operators import ledger as lg
+from readflow.session import materialize, workspace
+from readflow.sinks.tables import append_rows, rows_at
 from readflow.sources.tables import RunTables
 
 
@@ -90,10 +92,25 @@ def snapshot_files(processed: DataFrame, config: RunConfig) -> DataFrame:
         lg.staging_path("file_path", config.staging_root).alias("remote_path"))
 
 
-def ledger_register(spark: SparkSession, folder: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
+def register_files(spark: SparkSession, t: RunTables, files: DataFrame, log: str) -> DataFrame:
+    """The ledger after registering ``files``, whose registrations are appended to the write log at ``log``.
+
+    Writes that are in the log already count, so a rerun adds nothing.
+    """
+    events = t.status_events
+    if (earlier := rows_at(spark, log)) is not None:
+        events = events.unionByName(earlier.select(events.columns))
+    ledger = lg.ledger_upsert(events)
+    last = events.agg(F.max("seq")).first()[0] or 0
+    append_rows(lg.as_writes(materialize(lg.register_inserts(ledger, files)), last), log)
+    return lg.ledger_register(ledger, files)
+
+
+def ledger_register(spark: SparkSession, folder: str, config: RunConfig = DEFAULT_RUN,
+                    log: str | None = None) -> DataFrame:
     """The ledger after registering every recorded snapshot that is not tracked yet."""
     t = RunTables(spark, folder)
-    return lg.ledger_register(current_ledger(t), snapshot_files(t.processed_chunks, config))
+    return register_files(spark, t, snapshot_files(t.processed_chunks, config), log or workspace(spark, "ledger_log"))
 
 
 def archive_lookup(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,13 +6,18 @@ Each job takes a Spark session and the folder holding the run's tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from readflow.config import DEFAULT_RUN, RunConfig
 from readflow.jobs import sqlparts as sp
 from readflow.operators import metadata as md
 from readflow.operators import policies as pol
+from readflow.session import workspace
+from readflow.sinks.files import write_sheets
 from readflow.sources.tables import RunTables
 
+GLOBAL_SHEET = "run_metadata.tsv"
+
 
 def metadata_rows(spark: SparkSession, folder: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Sheet rows in the 20-column template, one per processed row."""
@@ -24,9 +29,12 @@ def metadata_for_files(spark: SparkSession, folder: str, config: RunConfig = DEF
     return md.metadata_for_files(RunTables(spark, folder).processed_chunks, config.tag)
 
 
-def global_metadata(spark: SparkSession, folder: str) -> DataFrame:
-    """The run-wide sheet: one row per chunk ever processed, empty run label."""
-    return md.global_metadata(RunTables(spark, folder).processed_chunks)
+def global_metadata(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The run-wide sheet: one row per chunk ever processed, empty run label; its file is written anew."""
+    rows = md.global_metadata(RunTables(spark, folder).processed_chunks)
+    named = rows.withColumn("sheet_name", F.lit(GLOBAL_SHEET))
+    write_sheets(named, "sheet_name", out_dir or workspace(spark, "metadata_dir"))
+    return rows
 
 
 def select_last(spark: SparkSession, folder: str) -> DataFrame:

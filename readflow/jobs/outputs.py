@@ -18,21 +18,20 @@ from pyspark.sql import functions as F
 from readflow.config import DEFAULT_RUN, RunConfig
 from readflow.functions.ranking import row_number_over
 from readflow.jobs import sqlparts as sp
+from readflow.jobs.metadata import GLOBAL_SHEET
 from readflow.operators import ledger as lg
 from readflow.operators import metadata as md
 from readflow.operators import policies as pol
 from readflow.operators import snapshots as sn
 from readflow.operators.chunks import epoch_micros
-from readflow.session import workspace
+from readflow.session import materialize, workspace
 from readflow.sinks.files import (assemble_files, qualified_path, remove_own_folder, write_fastq_files,
                                   write_sheets)
 from readflow.sinks.publish import publish_files as publish
-from readflow.sinks.tables import append_rows, write_processed as store_processed
+from readflow.sinks.tables import append_rows, rows_at, write_processed as store_processed
 from readflow.sources.files import list_chunk_files, read_fastq
 from readflow.sources.tables import RunTables
 
-GLOBAL_SHEET = "run_metadata.tsv"
-
 
 def under(root: str, path: Column) -> Column:
     """A logical absolute path placed below a physical output root."""
@@ -51,13 +50,14 @@ def write_snapshot_files(processed: DataFrame, reads: DataFrame, out: str,
     """Write one gzipped FASTQ file per recorded snapshot (or per ``merged`` in ``only``).
 
     Snapshot m of a folder holds the valid records of every chunk numbered up to
-    m, in (chunk number, fastq, read_idx) order, so a record sits in many
+    m, in (chunk number, read_idx, fastq) order, so a record sits in many
     snapshots. Each (folder, chunk number) group is compressed once, as one gzip
     member, and every snapshot file is then assembled by concatenating its
     members in number order (a sequence of gzip members is one gzip file). The
     records are compressed once however many snapshots share them; assembly is a
-    byte copy on the executors, one task per snapshot file. Returns the number of
-    files written.
+    byte copy on the executors, one task per snapshot file. A snapshot without valid
+    records gets an empty gzip file, and a member that has gone missing is an error.
+    Returns the number of files written.
     """
     spark = processed.sparkSession
     pairs = sn.recorded_snapshots(processed)
@@ -68,10 +68,11 @@ def write_snapshot_files(processed: DataFrame, reads: DataFrame, out: str,
     chunk_numbers = pairs.select("dir", "fastq", "number").distinct()
     records = reads.where(sn.is_valid_read()).join(chunk_numbers, ["dir", "fastq"]) \
         .withColumn("_member", member_key)
-    write_fastq_files(records, "_member", ["fastq", "read_idx"], members_root)
-    parts = pairs.select("merged", "dir", "number").distinct().select(
-        F.col("merged").alias("target"),
-        F.concat(F.lit(members_root + "/"), F.regexp_replace(member_key, "^/+", "")).alias("part"),
+    write_fastq_files(records, "_member", ["read_idx", "fastq"], members_root)
+    with_reads = records.select("dir", "number", F.lit(True).alias("_has_reads")).distinct()
+    member_path = F.concat(F.lit(members_root + "/"), F.regexp_replace(member_key, "^/+", ""))
+    parts = pairs.select("merged", "dir", "number").distinct().join(with_reads, ["dir", "number"], "left").select(
+        F.col("merged").alias("target"), F.when(F.col("_has_reads"), member_path).alias("part"),
         F.col("number").alias("pos"))
     written = assemble_files(parts, out).count()
     remove_own_folder(spark, members_root)
@@ -102,8 +103,8 @@ def snapshot_files(spark: SparkSession, folder: str, out_root: str | None = None
     disk (compressed), the records and uncompressed record bytes read back from
     it, and whether it is larger than the platform accepts for one upload.
     Checking the files themselves, not the plan that wrote them, catches a file
-    that was cut short or holds the wrong records before it is delivered. A
-    snapshot without valid reads has no file and no row.
+    that was cut short or holds the wrong records before it is delivered. Every
+    recorded snapshot has a row; ``file_bytes`` is NULL where its file is missing.
 
     The listing reads no contents; reading back is one task per file (a gzip
     stream is sequential), and records are totalled per file map-side.
@@ -125,7 +126,7 @@ def snapshot_files(spark: SparkSession, folder: str, out_root: str | None = None
                 "n_reads", "n_bytes")
     owners = t.processed_chunks.groupBy("merged").agg(F.min("dir").alias("dir")) \
         .withColumn("_rel", F.regexp_replace("merged", "^/+", ""))
-    return owners.join(listed, "_rel").join(counted, "_rel", "left").select(
+    return owners.join(listed, "_rel", "left").join(counted, "_rel", "left").select(
         "merged", "dir", "file_bytes",
         F.coalesce("n_reads", F.lit(0)).cast("bigint").alias("n_reads"),
         F.coalesce("n_bytes", F.lit(0)).cast("bigint").alias("n_bytes"),
@@ -173,13 +174,19 @@ def with_new_ids(rows: DataFrame, archive: DataFrame) -> DataFrame:
 
 def archive_append(spark: SparkSession, folder: str, archive_out: str | None = None) -> DataFrame:
     """Ledger files not archived yet, numbered after the archive's ids and appended to
-    the archive; archived rows are never updated."""
+    the archive; archived rows are never updated. Returns the rows appended by this run.
+
+    Rows that an earlier run has put into ``archive_out`` count as archived.
+    """
     t = RunTables(spark, folder)
-    archive = t.file_archive
-    rows = with_new_ids(lg.archive_candidates(lg.ledger_upsert(t.status_events), archive), archive)
     path = archive_out or workspace(spark, "archive")
+    archive = t.file_archive.select("id", *lg.FILE_KEY, "status")
+    if (earlier := rows_at(spark, path)) is not None:
+        archive = archive.unionByName(earlier)
+    candidates = lg.archive_candidates(lg.ledger_upsert(t.status_events), archive)
+    rows = materialize(with_new_ids(candidates, archive))
     append_rows(rows, path)
-    return spark.read.parquet(path)
+    return rows
 
 
 def export_sheet_and_archive(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -216,8 +223,8 @@ def publish_files(spark: SparkSession, folder: str, out: str | None = None,
     files = files.withColumn("src", under(local, F.col("file_path"))) \
         .withColumn("dst", under(staging, F.col("remote_path")))
     # Copying is a side effect: run it once and keep its receipts as a table.
-    receipts = f"{root}/receipts"
-    publish(files).write.mode("append").parquet(receipts)
+    receipts = f"{root}/receipts/{uuid.uuid4().hex}"
+    publish(files).write.parquet(receipts)
     return spark.read.parquet(receipts)
 
 

@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from readflow.config import DEFAULT_RUN, RunConfig
 from readflow.jobs import sqlparts as sp
+from readflow.jobs.ledger import register_files, snapshot_files
+from readflow.operators import policies as pol
 from readflow.operators import replies as rp
 from readflow.operators import worklists as wl
 from readflow.operators.ledger import ledger_upsert
+from readflow.session import workspace
 from readflow.sources.tables import RunTables
 
 
@@ -46,9 +49,15 @@ def classify_submissions(spark: SparkSession, folder: str) -> DataFrame:
     return wl.classify_submissions(ledger_upsert(t.status_events), t.platform_replies)
 
 
-def delivery_worklist(spark: SparkSession, folder: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
-    """Newest snapshot per sample and whether it must be copied to the platform."""
+def delivery_worklist(spark: SparkSession, folder: str, config: RunConfig = DEFAULT_RUN,
+                      log: str | None = None) -> DataFrame:
+    """Newest snapshot per sample and whether it must be copied to the platform.
+
+    Every selected snapshot is registered in the ledger's write log, delivered or not.
+    """
     t = RunTables(spark, folder)
+    selected = snapshot_files(pol.apply_policy(t.processed_chunks, "last"), config)
+    register_files(spark, t, selected, log or workspace(spark, "ledger_log"))
     return wl.delivery_worklist(t.processed_chunks, t.platform_replies, config.staging_root)
 
 

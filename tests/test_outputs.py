@@ -7,10 +7,11 @@ import os
 import tempfile
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from brute import load, number, valid_reads
-from readflow.jobs import outputs
+from readflow.jobs import ledger, outputs
 from readflow.sources.files import read_fastq, read_sheet_files
 from readflow.sources.tables import RunTables
 
@@ -35,7 +36,7 @@ def test_snapshot_files_round_trip(spark, folder):
     chunks["num"] = chunks.merged.map(number)
     keep = chunks[chunks.num <= number(merged)][["fastq", "num"]].drop_duplicates()
     reads = valid_reads(folder)
-    expected = reads[reads.dir == d].merge(keep, on="fastq").sort_values(["num", "fastq", "read_idx"])
+    expected = reads[reads.dir == d].merge(keep, on="fastq").sort_values(["num", "read_idx", "fastq"])
     written = back[back.merged == merged].sort_values("read_idx")
     assert list(written.header) == list(expected.header)
     assert list(written.quality) == list(expected.quality)
@@ -95,20 +96,25 @@ def test_assemble_files_concatenates_gzip_members_in_order(spark):
     rows = [
         ("/s/one.fastq.gz", f"{parts_dir}/b.gz", 2),
         ("/s/one.fastq.gz", f"{parts_dir}/a.gz", 1),
-        ("/s/one.fastq.gz", f"{parts_dir}/missing.gz", 3),
+        ("/s/one.fastq.gz", None, 3),
         ("/s/one.fastq.gz", f"{parts_dir}/c.gz", 4),
         ("/s/two.fastq.gz", f"{parts_dir}/b.gz", 1),
-        ("/s/none.fastq.gz", f"{parts_dir}/missing.gz", 1),
+        ("/s/a + b%20.fastq.gz", None, 1),
     ]
     parts = spark.createDataFrame(rows, "target string, part string, pos int")
     out = os.path.join(root, "out")
     written = {r.target: r.parts for r in assemble_files(parts, out).collect()}
-    assert written == {"/s/one.fastq.gz": 3, "/s/two.fastq.gz": 1}
+    assert written == {"/s/one.fastq.gz": 3, "/s/two.fastq.gz": 1, "/s/a + b%20.fastq.gz": 0}
+    with gzip.open(os.path.join(out, "s/a + b%20.fastq.gz")) as fh:
+        assert fh.read() == b""
     with gzip.open(os.path.join(out, "s/one.fastq.gz")) as fh:
         assert fh.read() == texts["a"] + texts["b"]
     with gzip.open(os.path.join(out, "s/two.fastq.gz")) as fh:
         assert fh.read() == texts["b"]
-    assert sorted(os.listdir(os.path.join(out, "s"))) == ["one.fastq.gz", "two.fastq.gz"]
+    assert sorted(os.listdir(os.path.join(out, "s"))) == ["a + b%20.fastq.gz", "one.fastq.gz", "two.fastq.gz"]
+    lost = parts.withColumn("part", F.lit(f"{parts_dir}/missing.gz"))
+    with pytest.raises(Exception, match="missing.gz"):
+        assemble_files(lost, out).collect()
 
 
 def test_snapshot_files_leave_no_member_folder(spark, folder):
@@ -129,7 +135,7 @@ def test_snapshot_files_read_back_match_the_files(spark, folder):
     got = outputs.snapshot_files(spark, folder, out, limit).toPandas().set_index("merged")
     t = RunTables(spark, folder)
     sizes = snapshot_sizes(t.processed_chunks, t.fastq_reads).toPandas().set_index("merged")
-    written = sizes[sizes.n_reads > 0]
+    written = sizes
     assert sorted(got.index) == sorted(written.index)
     for merged, row in got.iterrows():
         path = os.path.join(out, merged.lstrip("/"))
@@ -140,3 +146,26 @@ def test_snapshot_files_read_back_match_the_files(spark, folder):
         assert row.n_reads == text.count(b"\n") // 4 == written.loc[merged, "n_reads"]
         assert row.dir == written.loc[merged, "dir"]
         assert bool(row.over_limit) == (os.path.getsize(path) > limit)
+
+
+def test_snapshots_of_folders_with_plus_signs_and_percents_are_written(spark):
+    # Made-up names and reads.
+    out = tempfile.mkdtemp(prefix="rf-plus-")
+    folder = "/run/s+1 %2B"
+    processed = spark.createDataFrame([("c1.fastq", folder, "/run/merged/s+1 %2B/s_1.fastq.gz", 1.0, "s", "b", 0)],
+                                      "fastq string, dir string, merged string, time double, sample_id string, barcode string, batch_id long")
+    reads = spark.createDataFrame([(folder, "c1.fastq", 0, "@r", "AC", "II")],
+                                  "dir string, fastq string, read_idx long, header string, sequence string, quality string")
+    assert outputs.write_snapshot_files(processed, reads, out) == 1
+    back = read_fastq(spark, out, "*.fastq.gz").collect()
+    assert [(r["dir"][len(out):], r["header"]) for r in back] == [("/run/merged/s+1 %2B", "@r")]
+
+
+def test_reruns_archive_and_register_nothing_twice(spark, folder):
+    out = tempfile.mkdtemp(prefix="rf-rerun-")
+    assert outputs.archive_append(spark, folder, f"{out}/archive").count() > 0
+    assert outputs.archive_append(spark, folder, f"{out}/archive").count() == 0
+    first = ledger.ledger_register(spark, folder, log=f"{out}/log").count()
+    written = spark.read.parquet(f"{out}/log").count()
+    assert ledger.ledger_register(spark, folder, log=f"{out}/log").count() == first
+    assert spark.read.parquet(f"{out}/log").count() == written
