@@ -28,36 +28,51 @@ from readflow.session import materialize
 #: Pieces packed together in one task, and words whose tokens a task remembers.
 GROUP_PIECES, REMEMBERED = 200_000, 300_000
 PIECE = "piece int, start long, length long, ids_crc32 long"
+#: Unknown words encoded in one call, and how byte-level vocabularies write a space.
+TOGETHER, SPACE_SIGN = 2000, "\u0120"
 TWO_SPACES, WORD_BORDER = re.compile(r"\s\s"), re.compile(r"(?<=\S) (?=\S)")
 
 
-class WordTokens(dict):
-    """Token ids of words with the space before them, as 32-bit integers; found once and remembered."""
+class WordTokens:
+    """Token ids of texts as 32-bit integers; those of words with the space before them are found once and remembered.
+
+    Made for byte-level vocabularies whose words start with the space before them: such a space
+    between two visible characters always begins a new token, so texts are cut there, and the unknown
+    words of many texts are encoded together and told apart by their first tokens.
+    """
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
-        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # in a text, their names are ordinary text
+        self.known: dict[str, bytes] = {}
+        names = self.tokenizer.get_vocab()
+        self.begins_word = np.zeros(max(names.values()) + 1, bool)
+        self.begins_word[[i for name, i in names.items() if name[0] == SPACE_SIGN]] = True
 
     def ids(self, text: str) -> bytes:
-        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[word] = found = self.ids(" " + word)
-        return found
-
-    def encode(self, text: str) -> bytes:
-        """Token ids of a whole text.
-
-        Made for byte-level vocabularies whose words start with the space before them: such a
-        space between two visible characters always begins a new token, so texts are cut there.
-        """
-        first, *words = WORD_BORDER.split(text) if TWO_SPACES.search(text) else text.split(" ")
-        return self.ids(first) + b"".join(map(self.__getitem__, words))
+        return array("I", self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
+
+    def learn(self, words: set[str]) -> None:
+        """Remember the ids of ``words``."""
+        plain = [w for w in words if w.split() == [w]]
+        for word in words.difference(plain):  # empty, or with white space of its own
+            self.known[word] = self.ids(" " + word)
+        for at in range(0, len(plain), TOGETHER):
+            some = plain[at:at + TOGETHER]
+            ids = self.ids(" " + " ".join(some))
+            begins = (4 * np.flatnonzero(self.begins_word[np.frombuffer(ids, np.uint32)])).tolist()
+            self.known.update((w, ids[a:b]) for w, a, b in zip(some, begins, [*begins[1:], len(ids)], strict=True))
+
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """Token ids of whole texts."""
+        cut = [WORD_BORDER.split(t) if TWO_SPACES.search(t) else t.split(" ") for t in texts]
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        self.learn(set().union(*(words[1:] for words in cut)).difference(self.known))
+        for first, *words in cut:
+            yield self.ids(first) + b"".join(map(self.known.__getitem__, words))
 
 
 @lru_cache(maxsize=1)
@@ -82,8 +97,8 @@ def token_pieces(text: str | Column, tokenizer: str, end_id: int, capacity: int)
 
     @F.arrow_udf(f"array<struct<{PIECE}>>")
     def pieces(texts: pa.Array) -> pa.Array:
-        encode = _encoder(tokenizer).encode
-        return pa.array([cut_pieces(encode(t or "") + end, capacity) for t in texts.to_pylist()], kind)
+        ids = _encoder(tokenizer).encode([t or "" for t in texts.to_pylist()])
+        return pa.array([cut_pieces(found + end, capacity) for found in ids], kind)
 
     return pieces(text)
 

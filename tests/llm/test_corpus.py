@@ -183,11 +183,18 @@ def test_pieces_are_those_of_the_tokenizer(spark, odd_texts):
         got.setdefault(r["doc_id"], []).append((r["piece"], r["start"], r["length"]))
     for i, text in enumerate(texts, 1):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
-        words = packing._encoder(path).encode(text or "")
-        assert np.frombuffer(words, np.uint32).tolist() == ids[:-1]
         assert sum(p[2] for p in got[i]) == len(ids) and all(p[2] == 1024 for p in sorted(got[i])[1:])
 
 
+def test_remembered_words_give_the_ids_of_whole_texts():
+    parts = [*"aB1!é中Ġ", *[" "] * 6, "\n", "\t", "\r", "\x1c", "\x85", "\u00a0", "\u200b", "\u3000", "'s", "<|endoftext|>"]
+    draw = random.Random(4)
+    texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(20_000)]
+    words = packing.WordTokens(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    whole = [e.ids for e in words.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(x, np.uint32).tolist() for x in words.encode(texts)] == whole
+
+
 def test_edited_texts_take_from_the_next_document(spark, odd_texts, monkeypatch):
     monkeypatch.setattr(phrases, "STRETCH_BYTES", 20_000)
     texts = [*odd_texts, *[prose(200 + i, 300) for i in range(40)]]
