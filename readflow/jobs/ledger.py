@@ -92,17 +92,26 @@ def snapshot_files(processed: DataFrame, config: RunConfig) -> DataFrame:
         lg.staging_path("file_path", config.staging_root).alias("remote_path"))
 
 
+def events_with(spark: SparkSession, t: RunTables, log: str) -> DataFrame:
+    """The write log of the run's tables with the writes that jobs have appended at ``log``."""
+    earlier = rows_at(spark, log)
+    return t.status_events if earlier is None else t.status_events.unionByName(earlier.select(t.status_events.columns))
+
+
+def append_writes(rows: DataFrame, events: DataFrame, log: str) -> None:
+    """Append ledger rows to ``log`` as the newest writes after ``events``."""
+    last = events.agg(F.max("seq")).first()[0] or 0
+    append_rows(lg.as_writes(materialize(rows), last), log)
+
+
 def register_files(spark: SparkSession, t: RunTables, files: DataFrame, log: str) -> DataFrame:
     """The ledger after registering ``files``, whose registrations are appended to the write log at ``log``.
 
     Writes that are in the log already count, so a rerun adds nothing.
     """
-    events = t.status_events
-    if (earlier := rows_at(spark, log)) is not None:
-        events = events.unionByName(earlier.select(events.columns))
+    events = events_with(spark, t, log)
     ledger = lg.ledger_upsert(events)
-    last = events.agg(F.max("seq")).first()[0] or 0
-    append_rows(lg.as_writes(materialize(lg.register_inserts(ledger, files)), last), log)
+    append_writes(lg.register_inserts(ledger, files), events, log)
     return lg.ledger_register(ledger, files)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from readflow.config import DEFAULT_RUN, RunConfig
 from readflow.jobs import sqlparts as sp
-from readflow.jobs.ledger import register_files, snapshot_files
+from readflow.jobs.ledger import append_writes, events_with, register_files, snapshot_files
 from readflow.operators import policies as pol
 from readflow.operators import replies as rp
 from readflow.operators import worklists as wl
@@ -43,9 +43,14 @@ def result_locations(spark: SparkSession, folder: str) -> DataFrame:
     return rp.result_locations(RunTables(spark, folder).platform_replies)
 
 
-def classify_submissions(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each sheet waiting for submission was accepted."""
-    t = RunTables(spark, folder)
+def classify_submissions(spark: SparkSession, folder: str, log: str | None = None) -> DataFrame:
+    """Whether each sheet waiting for submission was accepted.
+
+    Each outcome is appended to the ledger's write log at ``log``, unless the log has settled that sheet already.
+    """
+    t, log = RunTables(spark, folder), log or workspace(spark, "ledger_log")
+    events = events_with(spark, t, log)
+    append_writes(wl.submission_outcomes(ledger_upsert(events), t.platform_replies), events, log)
     return wl.classify_submissions(ledger_upsert(t.status_events), t.platform_replies)
 
 

@@ -47,6 +47,12 @@ def sample_runs(spark: SparkSession, folder: str) -> DataFrame:
     return tl.sample_runs(RunTables(spark, folder).detection_results)
 
 
+def detection_effort(spark: SparkSession, folder: str) -> DataFrame:
+    """When each accession was first detected, and the reads and bases sequenced until then."""
+    t = RunTables(spark, folder)
+    return tl.detection_effort(t.detection_results, t.processed_chunks, t.fastq_reads)
+
+
 # Reference SQL (DuckDB, tables as views) stating what each job above returns.
 
 _RESULTS = f"""
@@ -104,3 +110,24 @@ FROM grid g LEFT JOIN timed r
 GROUP BY g.project, g.accid, g.time_elapsed"""
 
 SAMPLE_RUNS_SQL = "SELECT DISTINCT project, sample_name, run_id FROM detection_results"
+
+DETECTION_EFFORT_SQL = f"""
+WITH recorded AS (
+  SELECT *, regexp_extract(stem, '^(.*)_', 1) AS series FROM (
+    SELECT {sp.stem('merged')} AS stem, {sp.snapshot_number('merged')} AS number, dir, fastq, time FROM processed_chunks)
+  WHERE number IS NOT NULL),
+snapshots AS (SELECT stem, series, number, max(time) AS time FROM recorded GROUP BY ALL),
+held AS (
+  SELECT DISTINCT s.stem, r.dir, r.fastq
+  FROM snapshots s JOIN recorded r ON r.series = s.series AND r.number <= s.number),
+effort AS (
+  SELECT h.stem, count(v.sequence) AS n_reads, CAST(coalesce(sum(length(v.sequence)), 0) AS BIGINT) AS n_bases
+  FROM held h LEFT JOIN (SELECT * FROM fastq_reads WHERE length(quality) = length(sequence)) v USING (dir, fastq)
+  GROUP BY h.stem),
+found AS (
+  SELECT project, accid, sample_name, max({sp.nan_to_null('coverage')}) AS coverage
+  FROM detection_results GROUP BY ALL)
+SELECT DISTINCT ON (project, accid) project, accid, time AS time_elapsed, sample_name, coverage, n_reads, n_bases
+FROM found JOIN snapshots ON stem = sample_name JOIN effort USING (stem)
+WHERE coverage > 0 AND time IS NOT NULL
+ORDER BY project, accid, time, number, stem"""

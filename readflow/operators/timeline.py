@@ -8,11 +8,12 @@ among the samples taken at that time, or NULL when none of them found it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from readflow.functions.pairs import pairs_by_key
-from readflow.functions.paths import stem
+from readflow.functions.paths import snapshot_number, stem
+from readflow.operators.snapshots import chunk_totals
 
 MEASURES = ["coverage", "depth", "ref_proportion", "mapped_reads"]
 RESULT_COLUMNS = ["project", "row_idx", "sample_name", "accid", "description", "taxid", "run_id",
@@ -120,3 +121,38 @@ def project_timelines(results: DataFrame, processed: DataFrame, stat: str = "cov
 def sample_runs(results: DataFrame) -> DataFrame:
     """Distinct analysis runs that produced results for each sample of each project."""
     return results.select("project", "sample_name", "run_id").distinct()
+
+
+def sequencing_effort(processed: DataFrame, reads: DataFrame) -> DataFrame:
+    """Per recorded snapshot, its elapsed time and the valid reads and bases sequenced for it.
+
+    Snapshots named alike up to their number form a series; each holds every chunk recorded in
+    its series under a number up to its own, once. Chunk totals are added up where a chunk first
+    appears and then run on over the numbers, so no read is repeated per snapshot.
+    """
+    rows = processed.select(stem("merged").alias("sample_name"), snapshot_number("merged").alias("number"),
+                            "dir", "fastq", "time").where("number is not null") \
+        .withColumn("series", F.regexp_extract("sample_name", r"(?s)^(.*)_", 1))
+    snapshots = rows.groupBy("sample_name", "series", "number").agg(F.max("time").alias("time_elapsed"))
+    added = rows.groupBy("series", "dir", "fastq").agg(F.min("number").alias("number")) \
+        .join(chunk_totals(reads), ["dir", "fastq"], "left") \
+        .groupBy("series", "number").agg(F.sum("c_reads").alias("reads"), F.sum("c_bases").alias("bases"))
+    so_far = Window.partitionBy("series").orderBy("number")
+    totals = snapshots.select("series", "number").distinct().join(added, ["series", "number"], "left").select(
+        "series", "number", *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).cast("bigint").alias(f"n_{c}")
+                              for c in ("reads", "bases")])
+    return snapshots.join(totals, ["series", "number"])
+
+
+def detection_effort(results: DataFrame, processed: DataFrame, reads: DataFrame) -> DataFrame:
+    """Per project and accession, the earliest snapshot that detected it and what it took to sequence.
+
+    An accession is detected where its coverage is above 0. Of snapshots taken at the same time
+    the smallest number counts; snapshots without a time are left out.
+    """
+    detected = scan_results(results).where("coverage > 0") \
+        .groupBy("project", "accid", "sample_name").agg(F.max("coverage").alias("coverage"))
+    timed = sequencing_effort(processed, reads).where("time_elapsed is not null")
+    first = F.min(F.struct("time_elapsed", "number", "sample_name", "coverage", "n_reads", "n_bases"))
+    return detected.join(timed, "sample_name").groupBy("project", "accid").agg(first.alias("f")).select(
+        "project", "accid", "f.time_elapsed", "f.sample_name", "f.coverage", "f.n_reads", "f.n_bases")

@@ -77,6 +77,12 @@ def classify_submissions(ledger: DataFrame, replies: DataFrame) -> DataFrame:
         F.col("seq").alias("reply_seq"))
 
 
+def submission_outcomes(ledger: DataFrame, replies: DataFrame) -> DataFrame:
+    """Waiting metadata sheets that have a submission reply, as ledger rows with their new status."""
+    settled = classify_submissions(ledger, replies).select("file_path", F.col("status").alias("outcome"))
+    return ledger.join(settled, "file_path").withColumn("status", F.col("outcome")).select(*LEDGER_COLUMNS)
+
+
 def cleanup_worklist(ledger: DataFrame, replies: DataFrame) -> DataFrame:
     """Staged files that may be removed: any submitted file, plus every file of a
     sample with a successful analysis launch. Lists paths; deletes nothing."""

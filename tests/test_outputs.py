@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brute import load, number, valid_reads
-from readflow.jobs import ledger, outputs
+from readflow.jobs import ledger, outputs, replies
 from readflow.sources.files import read_fastq, read_sheet_files
 from readflow.sources.tables import RunTables
 
@@ -169,3 +169,15 @@ def test_reruns_archive_and_register_nothing_twice(spark, folder):
     written = spark.read.parquet(f"{out}/log").count()
     assert ledger.ledger_register(spark, folder, log=f"{out}/log").count() == first
     assert spark.read.parquet(f"{out}/log").count() == written
+
+
+def test_submission_outcomes_are_logged_once(spark, folder):
+    log = f"{tempfile.mkdtemp(prefix='rf-submitted-')}/log"
+    found = {r.file_path: r.status for r in replies.classify_submissions(spark, folder, log).collect()}
+    assert found
+    replies.classify_submissions(spark, folder, log)
+    writes = spark.read.parquet(log).collect()
+    assert len(writes) == len(found) and {w.file_path: w.status for w in writes} == found
+    events = ledger.events_with(spark, RunTables(spark, folder), log)
+    now = {r.file_path: r.status for r in ledger.lg.ledger_upsert(events).collect()}
+    assert all(now[path] == status for path, status in found.items())
