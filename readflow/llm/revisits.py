@@ -60,8 +60,10 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
         "record_id", F.coalesce("near", "before")["record_id"].alias("response_id")).dropDuplicates(["record_id"])
     revisit = rows.where("kind = 'revisit'").select("record_id", "url", "captured_at", F.col("headers").alias("new")).dropDuplicates(["record_id"])
     response = captures.where("kind = 'response'").select(
-        F.col("record_id").alias("response_id"), _lower_names(F.col("headers")).alias("old"), "payload").dropDuplicates(["response_id"])
-    found = revisit.join(placed, "record_id", "left").join(response, "response_id", "left")
+        F.concat(F.lit("="), "record_id").alias("key"), _lower_names(F.col("headers")).alias("old"), "payload").dropDuplicates(["key"])
+    # Revisits without a response get keys of their own, or they would all meet in one task.
+    key = F.coalesce(F.concat(F.lit("="), "response_id"), F.concat(F.lit("?"), "record_id"))
+    found = revisit.join(placed, "record_id", "left").withColumn("key", key).join(response, "key", "left")
 
     same = lambda name: F.regexp_replace(F.col("new")[name], "^W/", "") == F.regexp_replace(F.col("old")[name], "^W/", "")
     agrees = F.coalesce(same("etag"), same("last-modified"), F.lit(True))
