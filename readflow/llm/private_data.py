@@ -3,8 +3,10 @@
 Strict rules find the certain cases. Loose generators propose further spans, which may
 overlap: masked e-mail addresses, cards and phone numbers next to other digits or written
 in other ways, IPv6 addresses and any long run of digits. Gradient-boosted trees then score each
-proposal from its format and context. They learn from the proposals that a strict rule can
-judge, and the score needed for a redaction is set on proposals kept out of training.
+proposal from its format and context. For numbers they learn from the proposals that a strict
+rule can judge. No strict rule can judge masked e-mail and IPv6 addresses, so trees of their own
+learn these from generated examples, whatever the corpus holds. The score needed for a redaction
+is set on examples kept out of training.
 
 All of this is column expressions: the trees are turned into one as well, so a span is
 scored where its text is, without a shuffle. Positions are code points, ends exclusive.
@@ -17,7 +19,7 @@ from functools import reduce
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from readflow.llm.sampling import bounded_sample
@@ -34,8 +36,9 @@ STRICT = {
 }
 #: What the generators propose, by the kind it would be.
 LOOSE = (
-    ("email", r"(?i)[a-z0-9._%+-](?<![a-z0-9._%+-].)[a-z0-9._%+-]*+ ?[\[(]at[\])] ?[a-z0-9-]++(?: ?(?:\.|[\[(]dot[\])]) ?[a-z0-9-]++)++"),
-    ("ip", r"(?i)[0-9a-f](?<![0-9a-f:].)[0-9a-f]{0,3}:(?:[0-9a-f]{1,4}:){6}[0-9a-f]{1,4}(?![0-9a-f:])"),
+    ("email", r"(?i)[a-z0-9._%+-](?<![a-z0-9._%+-].)[a-z0-9._%+-]*+ ?[\[(]at[\])] ?[a-z0-9-]++(?:(?:\.| \. | ?[\[(]dot[\])] ?)[a-z0-9-]++)++"),
+    ("ip", r"(?i)[0-9a-f](?<![0-9a-z].)(?<![0-9a-f:]:.)[0-9a-f]{0,3}+(?:(?::[0-9a-f]{1,4}+){7}+"
+           r"|(?::[0-9a-f]{1,4}+){0,6}+::(?:[0-9a-f]{1,4}+(?::[0-9a-f]{1,4}+){0,5}+)?+)(?!:?[0-9a-z])"),
     ("card", r"[0-9](?<![0-9].)[0-9]{3}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{2,7}(?![0-9])"),
     ("phone", r"(?<![0-9])(?:\+|00)?(?:[0-9]{1,3}[ .-])?(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-][0-9]{3,4}(?![0-9])"),
     ("card", r"[0-9](?<![0-9].)[0-9]{13,18}(?![0-9])"),
@@ -47,9 +50,13 @@ CUES = r"(?i)(mail|phone|tel|call|fax|mobile|card|visa|credit|pay|ip|host|server
 CONTEXT = 24
 MATCHES = "array<struct<start:int,kind:int,end:int,value:string,before:string,after:string>>"
 SPAN = "array<struct<start:int,kind:int,end:int>>"
-FEATURES = ("kind", "length", "digits", "letters", "separators", "joined_before", "joined_after", "cue")
+FEATURES = ("kind", "length", "digits", "letters", "separators", "joined_before", "joined_after", "cue", "typical")
+#: What masked e-mail addresses (a name at the end) and IPv6 addresses (a group of three digits or more) mostly have.
+TYPICAL = {"email": "[A-Za-z]{2}$", "ip": "[0-9A-Fa-f]{3}"}
 #: About as many proposals train the trees; the precision that a redaction's score must have had.
 FIT_ROWS, PRECISION = 20_000, 0.95
+#: Generated examples of masked e-mail and IPv6 addresses, and of text that looks like them.
+GENERATED = 4_000
 
 
 def _matches(text: Column, pattern: str, kind: int) -> Column:
@@ -81,10 +88,11 @@ def _digits(value: Column) -> Column:
 
 
 def _valid(kind: Column, value: Column) -> Column:
-    """Whether a value keeps the rule of its kind: octets to 255, card length and checksum, phone length."""
+    """Whether a value keeps the rule of its kind: octets to 255 or groups to 8, card length and checksum, phone length."""
     octet = lambda part: F.coalesce(F.regexp_replace(part, "^0+(?=[0-9])", "").try_cast("int"), F.lit(256)) <= 255
     digits = _digits(value)
-    return (F.when(kind == KINDS.index("ip"), F.contains(value, F.lit(":")) | F.forall(F.split(value, r"\."), octet))
+    groups = F.size(F.filter(F.split(value, ":"), lambda g: g != "")) <= F.when(F.contains(value, F.lit("::")), 7).otherwise(8)
+    return (F.when(kind == KINDS.index("ip"), F.when(F.contains(value, F.lit(":")), groups).otherwise(F.forall(F.split(value, r"\."), octet)))
             .when(kind == KINDS.index("card"), F.length(digits).between(14, 19) & F.call_function("luhn_check", digits))
             .when(kind == KINDS.index("phone"), F.length(digits).between(10, 15))
             .otherwise(True))
@@ -111,7 +119,9 @@ def proposals(text: Column) -> Column:
         _valid(x["kind"], x["value"]).alias("valid"),
         F.array(x["kind"].cast("double"), F.length(x["value"]).cast("double"), count(x, "[^0-9]"), count(x, "[^A-Za-z]"),
                 count(x, "[A-Za-z0-9]"), flag(x["before"].rlike("[A-Za-z0-9]$")), flag(x["after"].rlike("^[A-Za-z0-9]")),
-                flag(x["before"].rlike(CUES))).alias("features")))
+                flag(x["before"].rlike(CUES)),
+                flag(reduce(lambda a, b: a | b, [(x["kind"] == KINDS.index(k)) & x["value"].rlike(p) for k, p in TYPICAL.items()]))
+                ).alias("features")))
 
 
 @dataclass
@@ -133,7 +143,7 @@ class SpanSelector:
 
     def selects(self, x: Column) -> Column:
         enough = reduce(lambda rest, k: F.when(x["kind"] == k, F.lit(self.needed[k])).otherwise(rest), self.needed, F.lit(2.0))
-        return x["valid"] & (self.score(x["features"]) >= enough)
+        return x["valid"] & (enough <= 1) & (self.score(x["features"]) >= enough)
 
 
 def _tree(node) -> object:
@@ -143,27 +153,47 @@ def _tree(node) -> object:
     return split.featureIndex(), float(split.threshold()), _tree(node.leftChild()), _tree(node.rightChild())
 
 
-def fit_selector(documents: DataFrame, fit_rows: int = FIT_ROWS) -> SpanSelector:
-    """Trees that tell which proposals are personal data, taught by those that the strict rules judge.
+def _examples_of_addresses(spark: SparkSession) -> DataFrame:
+    """Generated (text, kind, label): masked e-mail and IPv6 addresses, and text that is written like them.
 
-    A proposal that touches a certain case is an example of personal data, one that breaks the
-    rule of its kind an example of other text. Three quarters of the examples train; the
-    others set, for each kind, the least score at which ``PRECISION`` of them were right. A kind
-    without such a score, or a corpus without both sorts of examples, gets no spans beyond the strict ones.
+    The latter are prices and versions after a bracketed "at", device names of eight pairs, steps of a slice and scopes in code.
     """
-    text = F.col("text")
-    found = documents.where(text.rlike(HINTS["digits"]) | text.rlike(HINTS["masked"])).select(
-        strict_spans(text).alias("certain"), F.explode(proposals(text)).alias("x"))
-    touches = F.exists("certain", lambda s: (s["start"] < F.col("x.end")) & (F.col("x.start") < s["end"]))
-    examples = materialize(found.where(touches | ~F.col("x.valid")).select(
-        touches.cast("double").alias("label"), F.col("x.features").alias("values"), F.col("x.kind").alias("kind"),
-        F.rand(7).alias("draw")))
-    chosen = materialize(bounded_sample(examples, "draw", fit_rows).select(
-        "label", "kind", "draw", array_to_vector("values").alias("features")).repartition(4))
-    if chosen.where("draw < 0.75").select("label").distinct().count() < 2:
+    draw = lambda name, n: F.pmod(F.xxhash64("id", F.lit(name)), F.lit(n)).cast("int")
+    pick = lambda name, *options: F.element_at(F.array(*[o if isinstance(o, Column) else F.lit(o) for o in options]), draw(name, len(options)) + 1)
+    hexed = lambda name: F.sha2(F.concat(F.col("id").cast("string"), F.lit(name)), 256)
+    word = lambda name, least, most: F.substring(F.translate(hexed(name), "0123456789", "ghilmnorst"), F.lit(1), draw(name, most - least + 1) + least)
+    number = lambda name, most: draw(name, most).cast("string")
+    at = pick("at", "[at]", " [at] ", "(at)", " (at) ", " (AT) ")
+    dot = pick("dot", ".", " . ", "[dot]", " [dot] ", " (dot) ")
+    name = pick("name", word("a", 1, 12), F.concat(word("a", 1, 9), F.lit("."), word("b", 2, 12)), F.concat(word("a", 2, 9), number("c", 2000)))
+    host = pick("host", word("d", 2, 14), F.concat(word("d", 2, 9), dot, word("e", 2, 12)), F.concat(word("d", 2, 9), number("f", 100)))
+    amount = F.concat(number("g", 500), F.lit("."), number("h", 100), pick("i", "", F.concat(F.lit("."), number("j", 20))))
+    group = lambda i: F.regexp_replace(F.substring(hexed("k"), 4 * i + 1, 4), F.when(draw("short", 2) == 1, "^0+(?=.)").otherwise("^$"), "")
+    first = pick("first", "2001", "2a02", "fe80", "fd12", "2600")
+    groups = F.array(first, *[F.when(draw(f"zero{i}", 3) == 0, "0").otherwise(group(i)) for i in range(7)])
+    cut = F.concat(F.array_join(F.slice(groups, F.lit(1), draw("head", 4) + 1), ":"), F.lit("::"), F.array_join(F.slice(groups, F.lit(6), draw("tail", 4)), ":"))
+    pairs = F.array_join(F.array(*[F.substring(hexed("l"), 2 * i + 1, 2) for i in range(8)]), ":")
+    scope = F.translate(F.concat(F.substring(hexed("m"), F.lit(1), draw("m", 4) + 1), F.lit("::"), F.substring(hexed("n"), F.lit(1), draw("n", 4) + 1)), "0123456789", "abcdefabcd")
+    sort = F.col("id") % 4
+    value = (F.when(sort == 0, F.concat(name, at, host, dot, word("o", 2, 6))).when(sort == 1, F.concat(name, at, amount))
+             .when(sort == 2, pick("form", F.array_join(groups, ":"), cut))
+             .otherwise(pick("other", pairs, F.concat(number("p", 100), F.lit("::"), number("q", 100)), scope)))
+    around = pick("before", "mail ", "host: ", "contact ", "the ", "and (", "")
+    return spark.range(GENERATED).select(
+        F.concat(around, value, pick("after", "", " and", ")", ", ")).alias("text"),
+        F.when(sort < 2, KINDS.index("email")).otherwise(KINDS.index("ip")).alias("kind"), (1 - sort % 2).cast("double").alias("label"))
+
+
+def _fit_trees(examples: DataFrame) -> SpanSelector:
+    """Trees from examples (label, kind, draw, features).
+
+    Three quarters of the examples train; the others set, for each kind, the least score at which
+    ``PRECISION`` of them were right. A kind without such a score gets no spans beyond the strict ones.
+    """
+    if examples.where("draw < 0.75").select("label").distinct().count() < 2:
         return SpanSelector()
-    model = GBTClassifier(maxIter=8, maxDepth=3, seed=7).fit(chosen.where("draw < 0.75"))
-    scored = model.transform(chosen.where("draw >= 0.75")).select(
+    model = GBTClassifier(maxIter=8, maxDepth=3, seed=7).fit(examples.where("draw < 0.75"))
+    scored = model.transform(examples.where("draw >= 0.75")).select(
         "kind", "label", F.floor(vector_to_array("probability")[1] * 50).alias("bin"))
     bins = scored.groupBy("kind", "bin").agg(F.count("*").alias("n"), F.sum("label").alias("right")).collect()
     needed = {}
@@ -177,12 +207,33 @@ def fit_selector(documents: DataFrame, fit_rows: int = FIT_ROWS) -> SpanSelector
     return SpanSelector(trees, needed)
 
 
-def all_spans(text: Column, certain: Column, selector: SpanSelector) -> Column:
-    """The certain spans and the selected proposals that touch none of them, ordered."""
-    if not selector.needed:
-        return certain
+def fit_selectors(documents: DataFrame, fit_rows: int = FIT_ROWS) -> list[SpanSelector]:
+    """Trees that tell which proposals are personal data: one set for addresses, one for numbers.
+
+    Addresses are taught by generated examples. Numbers are taught by the corpus: a proposal that
+    touches a certain case is an example of personal data, one that breaks the rule of its kind an
+    example of other text. A corpus without both sorts gets no numbers beyond the strict ones.
+    """
+    text, numbers = F.col("text"), [KINDS.index("card"), KINDS.index("phone")]
+    vector = array_to_vector("values").alias("features")
+    addresses = materialize(_examples_of_addresses(documents.sparkSession).select("kind", "label", F.explode(proposals(text)).alias("x")).where(
+        "x.kind = kind and x.valid").select("label", "kind", F.rand(7).alias("draw"), F.col("x.features").alias("values")).select(
+        "label", "kind", "draw", vector).coalesce(1))
+    found = documents.where(text.rlike(HINTS["digits"])).select(
+        strict_spans(text).alias("certain"), F.explode(proposals(text)).alias("x")).where(F.col("x.kind").isin(numbers))
+    touches = F.exists("certain", lambda s: (s["start"] < F.col("x.end")) & (F.col("x.start") < s["end"]))
+    examples = materialize(found.where(touches | ~F.col("x.valid")).select(
+        touches.cast("double").alias("label"), F.col("x.features").alias("values"), F.col("x.kind").alias("kind"),
+        F.rand(7).alias("draw")))
+    chosen = materialize(bounded_sample(examples, "draw", fit_rows).select("label", "kind", "draw", vector).repartition(4))
+    return [_fit_trees(addresses), _fit_trees(chosen)]
+
+
+def all_spans(text: Column, certain: Column, selectors: list[SpanSelector]) -> Column:
+    """The certain spans and the proposals that a selector takes and that touch none of them, ordered."""
+    selected = lambda x: reduce(lambda a, b: a | b, [s.selects(x) for s in selectors])
     free = lambda x: ~F.exists(certain, lambda s: (s["start"] < x["end"]) & (x["start"] < s["end"]))
-    added = F.filter(proposals(text), lambda x: selector.selects(x) & free(x))
+    added = F.filter(proposals(text), lambda x: selected(x) & free(x))
     return F.array_sort(F.array_distinct(F.concat(certain, F.transform(
         added, lambda x: F.struct(x["start"], x["kind"], x["end"])).cast(SPAN))))
 
@@ -202,10 +253,10 @@ def redacted(text: Column, spans: Column) -> Column:
 
 def redact_documents(documents: DataFrame) -> DataFrame:
     """The documents with personal data replaced in ``text``, and ``n_chars``, if there, brought up to date."""
-    selector = fit_selector(documents)
+    selectors = fit_selectors(documents)
     certain = documents.withColumn("text", F.struct("text", strict_spans(F.col("text")).alias("certain")))
     text = F.col("text.text")
-    clean = certain.withColumn("text", redacted(text, all_spans(text, F.col("text.certain"), selector)))
+    clean = certain.withColumn("text", redacted(text, all_spans(text, F.col("text.certain"), selectors)))
     return clean.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in documents.columns else clean
 
 
@@ -220,10 +271,10 @@ def find_private_data(documents: DataFrame) -> DataFrame:
     A list has kind:start:end of each span, by start and then kind, joined by commas. NULL and
     empty texts have no spans.
     """
-    selector = fit_selector(documents)
+    selectors = fit_selectors(documents)
     found = documents.select("doc_id", "text", strict_spans(F.col("text")).alias("certain"))
     count = lambda k: F.size(F.filter("certain", lambda s: s["kind"] == k)).cast("long")
     return found.select(
         "doc_id", *[count(i).alias(f"n_{name}") for i, name in enumerate(KINDS)],
         F.sha2(_listed(F.col("certain")), 256).alias("base_sha256"),
-        _listed(all_spans(F.col("text"), F.col("certain"), selector)).alias("spans"))
+        _listed(all_spans(F.col("text"), F.col("certain"), selectors)).alias("spans"))

@@ -121,6 +121,20 @@ def test_strict_private_data_matches_plain_rules(spark, odd_texts):
         assert row["n_email"] == expected.count("email")
 
 
+def test_masked_and_ipv6_addresses_are_found_in_any_corpus(spark):
+    # All addresses and numbers here are made up for the test.
+    values = [("email", "jo.doe [at] mail [dot] example [dot] org"), ("email", "jane(at)example.com"), ("ip", "2001:0db8:85a3:0000:0000:8a2e:0370:7334"),
+              ("ip", "2001:db8::8a2e:370:7334"), ("ip", "fe80::1")]
+    other = ["sold (at) 4.50 each", "at 12:34:56 sharp", "50:06:0e:80:10:4f:2a:11 is a disk", "x[10::2]", "std::abs and add::face"]
+    strict = "a@b.org 10.0.0.1 +1 (499) 555-6503 4111 1111 1111 1111 1234567 "
+    for extra in ([], [strict * 3] * 40):
+        texts = [*[f"Write to {v}. Please do, 1" for _, v in values], *other, *extra]
+        got = {r["doc_id"]: r["spans"] for r in private_data.find_private_data(documents(spark, texts)).collect()}
+        assert [got[i] for i in range(1, 11)] == [*[f"{k}:9:{9 + len(v)}" for k, v in values], *[""] * len(other)]
+    clean = private_data.redact_documents(documents(spark, [f"to {v}." for _, v in values])).orderBy("doc_id")
+    assert [r["text"] for r in clean.collect()] == [f"to [{k.upper()}]." for k, _ in values]
+
+
 def test_redaction_keeps_the_rest_of_the_text(spark):
     rows = documents(spark, ["mail é@x me@host.org now", None, "no data"]).withColumn("n_chars", F.lit(0).cast("long"))
     got = {r["doc_id"]: (r["text"], r["n_chars"]) for r in private_data.redact_documents(rows).collect()}
