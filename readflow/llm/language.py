@@ -19,10 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from readflow.llm.batches import in_small_batches
-from readflow.llm.sampling import bounded_sample, hash_fold
+from readflow.llm.sampling import bounded_sample_of_each, hash_fold
 
 SIZE, LETTERS = 512, 40
-FIT_ROWS = 20_000
+#: About as many documents of each language are learned from.
+FIT_ROWS = 5_000
 HELD_OUT_FOLD, FOLDS = 0, 5
 UNDETERMINED = "und"
 LETTER = re.compile(r"[^\W\d_]")
@@ -56,9 +57,13 @@ def text_vector(text: str | None) -> np.ndarray | None:
 
 
 def fit_languages(documents: DataFrame, fit_rows: int = FIT_ROWS) -> tuple[list[str], np.ndarray]:
-    """Languages and their directions, from about ``fit_rows`` documents outside the held-out fold."""
+    """Languages and their directions, from documents outside the held-out fold.
+
+    About ``fit_rows`` documents of each language are used, and all of a language that has fewer,
+    so a rare language is learned however large the table is.
+    """
     known = documents.select("doc_id", "text", "lang").where(
-        F.col("lang").isNotNull() & F.col("text").isNotNull() & (hash_fold("doc_id", FOLDS) != HELD_OUT_FOLD))
+        F.col("lang").isNotNull() & F.col("text").rlike(r"[\p{L}\p{N}&&[^\p{Nd}]]") & (hash_fold("doc_id", FOLDS) != HELD_OUT_FOLD))
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
@@ -71,7 +76,7 @@ def fit_languages(documents: DataFrame, fit_rows: int = FIT_ROWS) -> tuple[list[
                 [pa.array([lang] * SIZE), pa.array(np.arange(SIZE, dtype=np.int32)), pa.array(vector.astype(np.float64))],
                 ["lang", "place", "value"])
 
-    chosen = bounded_sample(known, "doc_id", fit_rows).select("text", "lang")
+    chosen = bounded_sample_of_each(known, "lang", "doc_id", fit_rows).select("text", "lang")
     cells = chosen.mapInArrow(summed, "lang string, place int, value double").groupBy("lang", "place").agg(
         F.sum("value").alias("value")).collect()
     names = sorted({c["lang"] for c in cells})

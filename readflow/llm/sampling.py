@@ -26,6 +26,14 @@ def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
     return rows.where(F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(HASH_STEPS)) < share)
 
 
+def bounded_sample_of_each(rows: DataFrame, group: str, key: str, limit: int) -> DataFrame:
+    """About ``limit`` rows of each group, chosen as in ``bounded_sample``; all rows of a group that has fewer."""
+    share = F.least(F.lit(float(HASH_STEPS)), F.lit(float(HASH_STEPS * limit)) / F.count("*")).alias("_share")
+    shares = rows.groupBy(group).agg(share)
+    chosen = F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(HASH_STEPS)) < F.col("_share")
+    return rows.join(F.broadcast(shares), group).where(chosen).drop("_share")
+
+
 def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, folds: int,
                    held_out: int, limit: int) -> DataFrame:
     """(doc_id, text, label) of about ``limit`` labelled documents outside the held-out fold.

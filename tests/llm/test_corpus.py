@@ -232,6 +232,17 @@ def test_languages(spark):
     assert got == {i: lang for i, _, lang in rows[:120]}
 
 
+def test_rare_languages_are_learned_from_a_large_table(spark):
+    # Invented languages, one of them with 5 texts among 3,000.
+    say = lambda seed, parts: " ".join("".join(random.Random(seed * 99 + i).choices(parts, k=3)) for i in range(20))
+    rows = [(i, say(i, ["zür", "gny", "äff"] if i % 600 == 7 else ["ba", "lo", "ke"]), "yy" if i % 600 == 7 else "xx") for i in range(3000)]
+    table = spark.createDataFrame([*rows, *[(i, "123", "yy") for i in range(3000, 4000)]], "doc_id long, text string, lang string")
+    names, directions = language.fit_languages(table, 50)
+    assert names == ["xx", "yy"]
+    got = table.where("doc_id < 3000").select("lang", language.language("text", names, directions)["lang"].alias("found"))
+    assert got.where("lang != found").count() == 0
+
+
 @pytest.mark.parametrize("label,score", [("toxic", toxicity.score_toxicity), ("quality", quality.score_quality)])
 def test_classifiers_on_held_out_rows(spark, label, score):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
