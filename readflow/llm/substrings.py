@@ -1,16 +1,14 @@
-"""Passages that repeat across documents, found with suffix trees that are built in parts.
+"""Passages that repeat across documents, found by looking up hashed runs of ``WINDOW`` words.
 
-A suffix starts at every word that has enough words after it. Only the top of the tree matters
-here, down to the ``WINDOW`` words a repeated passage must have, so a suffix stands for its first
-``WINDOW`` words.
+A run starts at every word that has enough words after it. Every word of a longer repeated passage
+lies in a repeated run, so no longer passages need to be found to remove them.
 
-1. Suffixes are counted by short prefixes. Rare prefixes are put together, and common ones split
-   by more words or, in the end, by all of them, so that each group of suffixes fits one task.
-2. The sorted suffixes of a group are the leaves of its subtree from left to right. Neighbours
-   that agree in all ``WINDOW`` words hang below one deep inner node: a repeated passage.
-3. Every document but the first below such a node loses the words of that passage.
+1. Runs are counted by short prefixes of their words' hashes. Rare prefixes are put together, and
+   common ones split by the run's hash, so that each group of runs fits one task.
+2. The hashes of a group are sorted. Neighbours that are equal are a repeated passage.
+3. Every document but the first with such a run loses its words.
 
-Suffixes travel as packed hashes, and equal ones are put together before they do, so neither a passage
+Runs travel as packed hashes, and equal ones are put together before they do, so neither a passage
 in very many documents nor a very common word fills one task.
 
 NULL texts have no words. Documents without an id keep all their words and take none from others.
