@@ -11,6 +11,7 @@ passage's length. Case and ASCII punctuation don't matter.
    small edit distance become sequences at a small Hamming distance.
 3. Embeddings that agree in a few sampled places are candidates. The sampling is repeated
    until passages with as many random edits as allowed are found with the target recall.
+   Where that would take too many samplings, every place with enough seeds is a candidate.
 4. Every candidate is checked by its exact edit distance.
 
 Passages under ``LEAST_WORDS`` words are too short to tell and are never reported. Those of
@@ -94,9 +95,10 @@ class PassageIndex:
         self.lengths = np.array([len(self.passages.get(i, ())) for i in range(len(self.texts))], np.int64)
         self.edits = np.array([allowed_edits(int(n), self.similarity) for n in self.lengths], np.int64)
         self.tables = {int(n): self._sample(int(n)) for n in np.unique(self.lengths) if n}
+        self.unsampled = np.array([n > 0 and not self.tables[n] for n in self.lengths.tolist()], bool)
 
     def _sample(self, length: int) -> list[tuple[int, np.ndarray, dict[int, list[int]]]]:
-        """Keys (walk, places, passages by key) for passages of one length, as many as the recall takes."""
+        """Keys (walk, places, passages by key) for passages of one length, as many as the recall takes; none if that is too many."""
         own = [i for i, n in enumerate(self.lengths) if n == length]
         rng, edits = np.random.default_rng(length), allowed_edits(length, self.similarity)
         missed, tables = np.ones(64), []
@@ -119,7 +121,7 @@ class PassageIndex:
             for i, key in zip(own, self._key(walks[walk][1], places)):
                 keys.setdefault(key, []).append(i)
             tables.append((walk, places, keys))
-        return tables
+        return tables if missed.mean() <= 1 - self.recall else []
 
     @staticmethod
     def _key(embedded: np.ndarray, places: np.ndarray) -> list[int]:
@@ -142,6 +144,9 @@ class PassageIndex:
         kept = self._enough_seeds(passage, begin, len(words))
         at, passage, begin = at[kept], passage[kept], begin[kept]
         text = np.searchsorted(offsets, at, "right") - 1
+        whole = self.unsampled[passage]
+        exact = self._check_all(words, offsets, begin[whole], passage[whole], text[whole])
+        passage, begin, text = passage[~whole], begin[~whole], text[~whole]
         edits = self.edits[passage]
         shift = np.arange(-int(edits.max(initial=0)), int(edits.max(initial=0)) + 1)
         around, of, allowed, length = (np.broadcast_to(x, (len(shift), len(begin))).ravel() for x in (
@@ -149,7 +154,26 @@ class PassageIndex:
         inside = ((around >= offsets[of]) & (around < offsets[of + 1])
                   & (np.repeat(np.abs(shift), len(begin)) <= allowed))
         windows, first = np.unique(np.stack([length[inside], around[inside]]), axis=1, return_index=True)
-        return self._check(words, offsets, windows[1], windows[0], of[inside][first])
+        found = self._check(words, offsets, windows[1], windows[0], of[inside][first])
+        for of_text, leaks in exact.items():
+            found.setdefault(of_text, {}).update(leaks)
+        return found
+
+    def _check_all(self, words: np.ndarray, offsets: np.ndarray, begin: np.ndarray, passage: np.ndarray,
+                   text: np.ndarray) -> dict[int, dict[int, int]]:
+        """The passages within their edit distance of the words around and between their places in a text."""
+        found: dict[int, dict[int, int]] = {}
+        order = np.lexsort((begin, passage, text))
+        begin, passage, text = begin[order], passage[order], text[order]
+        cuts = np.flatnonzero((np.diff(text, prepend=-1) != 0) | (np.diff(passage, prepend=-1) != 0)).tolist()
+        for a, b in zip(cuts, [*cuts[1:], len(begin)]):
+            i, t = int(passage[a]), int(text[a])
+            edits = int(self.edits[i])
+            low, high = max(int(offsets[t]), int(begin[a]) - edits), int(begin[b - 1] + self.lengths[i]) + edits
+            least = least_edits(self.passages[i], words[low:min(high, int(offsets[t + 1]))])
+            if least <= edits:
+                found.setdefault(t, {})[i] = least
+        return found
 
     def _enough_seeds(self, passage: np.ndarray, begin: np.ndarray, size: int) -> np.ndarray:
         """Which seeds have as many others of their passage nearby as the allowed edits must leave.

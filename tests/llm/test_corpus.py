@@ -159,6 +159,21 @@ def test_edited_benchmark_passages_are_found_and_clean_texts_left_alone(spark):
     assert contamination.without_leaks(documents(spark, texts), benchmark.limit(0)).count() == len(texts)
 
 
+def test_long_passages_with_as_many_edits_as_allowed_are_found():
+    rng, missed = random.Random(8), []
+    for length in (250, 300, 350):
+        passages = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(length)) for _ in range(10)]
+        index = contamination.PassageIndex(list(range(10)), [p.encode() for p in passages], 0.8)
+        for i, passage in enumerate(passages):
+            words = passage.split()
+            for at in sorted(rng.sample(range(length), length // 5), reverse=True):
+                words[at:at + 1] = rng.choice([[], [], ["new"]])
+            text = f"{prose(i, 50)} {' '.join(words)} {prose(i + 50, 50)}".encode()
+            if i not in index.find(*contamination.hash_words([b"none", text])).get(1, {}):
+                missed.append((length, i))
+    assert missed == []
+
+
 def plain_edits(passage, text):
     rows = [[0] * (len(text) + 1)]
     for i, p in enumerate(passage, 1):
