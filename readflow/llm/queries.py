@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from readflow.llm import contamination, language, packing, phrases, private_data, quality, simhash, substrings, toxicity
+from readflow.llm import (contamination, divergence, language, packing, phrases, positions, private_data, quality, search, simhash,
+                          substrings, toxicity)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -57,3 +58,18 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def phrase_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Phrase fingerprints of every document and of an edited version of it."""
     return phrases.fingerprint_edits(_table(spark, folder, "documents"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 best documents for every benchmark item."""
+    return search.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the byte strings that an earlier one has."""
+    return positions.remove_repeated_bytes(_table(spark, folder, "documents"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How the sources of each language differ in their words."""
+    return divergence.audit_sources(_table(spark, folder, "documents"))

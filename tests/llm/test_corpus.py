@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from readflow.llm import contamination, language, packing, phrases, private_data, quality, simhash, substrings, toxicity
+from readflow.llm import (contamination, divergence, language, packing, phrases, positions, private_data, quality, search, simhash,
+                          substrings, toxicity)
 from readflow.llm.components import connected_components
 from readflow.llm.revisits import canonical_url, resolve_revisits
 
@@ -287,8 +290,93 @@ def test_revisits_take_the_latest_earlier_response(spark):
     assert url == "https://a.b/P"
 
 
+def plain_ranking(texts, items):
+    terms = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
+    counts = {i: Counter(terms(t)) for i, t in texts}
+    docs, total = sum(1 for c in counts.values() if c), sum(c.total() for c in counts.values())
+    found = []
+    for item, text in items:
+        scores = []
+        for i, count in counts.items():
+            m, score = 10 + 90 * count.total() * docs // total, 0
+            for term in set(terms(text)) & set(count):
+                having = sum(term in c for c in counts.values())
+                weight = math.floor(1000 * math.log((2 * docs + 2) / (2 * having + 1)))
+                score += weight * (10 ** 9 * count[term] // (1000 * count[term] + 8 * m))
+            scores += [(-score, i)] * (score > 0)
+        found += [(item, rank, i, -score) for rank, (score, i) in enumerate(sorted(scores)[:10], 1)]
+    return found
+
+
+@pytest.mark.parametrize("pass_bytes", [1 << 20, 2000])
+def test_ranked_documents_match_brute_force(spark, odd_texts, monkeypatch, pass_bytes):
+    monkeypatch.setattr(search, "PASS_BYTES", pass_bytes)
+    monkeypatch.setattr(search, "ITEMS_PER_TILE", 3)
+    monkeypatch.setattr(search, "TERMS_PER_TILE", 7)
+    texts = [*odd_texts, *[prose(i, 30) for i in range(60)], *["Same bakeran-text, 42 É"] * 25]
+    items = [(i, prose(500 + i, 15)) for i in range(20)] + [(30, "same BAKERAN 42 É"), (31, "unseen"), (32, ""), (33, None), (None, "same")]
+    got = search.rank_documents(documents(spark, texts), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted(tuple(r) for r in got.collect()) == plain_ranking(list(enumerate(texts, 1)), items[:-1])
+
+
+@pytest.mark.parametrize("bundle_bytes,split", [(8_000_000, 8_000_000), (3000, 50)])
+def test_repeated_bytes_match_brute_force(spark, odd_texts, monkeypatch, bundle_bytes, split):
+    for name, value in (("BUNDLE_BYTES", bundle_bytes), ("SHARD_BYTES", 20 * bundle_bytes), ("SHARD_STRETCHES", split)):
+        monkeypatch.setattr(positions, name, value)
+    shared, draw = prose(7, 30), random.Random(6)
+    texts = [*odd_texts, shared, f"é{shared}", shared[3:53], shared[3:52], "ab" * 60, "ba" * 60, " " * 100, " " * 300]
+    texts += ["".join(draw.choice([shared[a:a + n], prose(a, 3)]) for a, n in [(draw.randrange(150), draw.randrange(30, 90)) for _ in range(6)])
+              for _ in range(60)]
+    rows = documents(spark, texts).repartition(5)
+    extra = spark.createDataFrame([(None, shared, "x"), (None, None, "x"), (13, shared, "x")], rows.schema)
+    got = [tuple(r) for r in positions.remove_repeated_bytes(rows.unionByName(extra)).collect()]
+    seen, expected = {}, [(None, len(shared), 0, 0, hashlib.sha256(shared.encode()).hexdigest()), (None, 0, 0, 0, hashlib.sha256(b"").hexdigest())]
+    for i, text in enumerate(texts, 1):
+        data, gone = (text or "").encode(), set()
+        for j in range(len(data) - 49):
+            if seen.setdefault(data[j:j + 50], i) < i:
+                gone.update(range(j, j + 50))
+        kept = bytes(b for j, b in enumerate(data) if j not in gone)
+        expected += [(i, len(data), len(gone), sum(j - 1 not in gone for j in gone), hashlib.sha256(kept).hexdigest())] * (2 if i == 13 else 1)
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+def plain_audit(rows, least):
+    terms = lambda t: re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
+    found = []
+    for lang in {r[1] or "" for r in rows}:
+        own = [(source or "", Counter(terms(text))) for text, other, source in rows if (other or "") == lang]
+        having = Counter(t for _, c in own for t in c)
+        kept = [t for t, n in having.items() if n >= least]
+        counts = {s: Counter() for s, _ in own}
+        for source, count in own:
+            counts[source].update({t: count[t] for t in kept if t in count})
+        share = lambda c: {t: 1 + 10 ** 9 * (c[t] + 5) // (c.total() + 5 * len(kept)) for t in kept}
+        whole, shares = share(sum(counts.values(), Counter())), {s: share(c) for s, c in counts.items()}
+        for source, p in shares.items():
+            pairs = [(-sum(abs(p[t] - q[t]) for t in kept), other) for other, q in shares.items() if other != source]
+            above = [(whole[t] - p[t], t) for t in kept if counts[source][t] and p[t] > whole[t]]
+            for part, items in (("pair", sorted(pairs)), ("term", sorted(above)[:50])):
+                found += [(lang, source, part, item, -value, rank) for rank, (value, item) in enumerate(items, 1)]
+    return sorted(found)
+
+
+def test_source_divergence_matches_brute_force(spark, odd_texts, monkeypatch):
+    monkeypatch.setattr(divergence, "SHARD_BYTES", 50_000)
+    monkeypatch.setattr(divergence, "TERMS_PER_PART", 9)
+    monkeypatch.setattr(divergence, "BLOCK_TERMS", 100)
+    draw = random.Random(3)
+    rows = [(prose(i, 20) + draw.choice(["", " É1é x2", " THE the"]), draw.choice(["xx", "yy", None]), draw.choice("abcd")) for i in range(300)]
+    rows = [(t, lang, s) for t, lang, s in rows] + [(t, "xx", None) for t in odd_texts] + [("rare words", "zz", "a"), (None, "zz", "b"), ("", "yy", "empty")]
+    table = spark.createDataFrame(rows, "text string, lang string, source string").repartition(4)
+    for least in (30, 5):
+        assert sorted(tuple(r) for r in divergence.audit_sources(table, least).collect()) == plain_audit([(t, a, b) for t, a, b in rows], least)
+
+
 def test_empty_tables(spark):
     none = documents(spark, ["x"]).limit(0)
     for job in (private_data.find_private_data, simhash.simhash_components, substrings.remove_repeated_passages, phrases.fingerprint_edits,
-                lambda d: language.identify_languages(d.withColumn("lang", F.lit("x")))):
+                positions.remove_repeated_bytes, lambda d: search.rank_documents(d, d.withColumnRenamed("doc_id", "item_id")),
+                lambda d: language.identify_languages(d.withColumn("lang", F.lit("x"))),
+                lambda d: divergence.audit_sources(d.select("text", F.lit("x").alias("lang"), F.lit("y").alias("source")))):
         assert job(none).count() == 0
