@@ -17,11 +17,13 @@ from __future__ import annotations
 import heapq
 from collections import Counter
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, repeat
+from operator import itemgetter
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,30 +32,43 @@ from readflow.llm.words import LETTERS_AND_DIGITS
 from readflow.session import materialize
 
 #: Counts held in memory by one task, and bytes of text whose terms are merged in one shard.
-BLOCK_TERMS, SHARD_BYTES = 1_000_000, 128_000_000
-#: Terms corrected for together.
-TERMS_PER_PART = 20_000
+BLOCK_TERMS, SHARD_BYTES = 500_000, 32_000_000
+#: Terms corrected for together, and terms of a run read at once.
+TERMS_PER_PART, READ_TERMS = 5_000, 4096
 BILLION, SMOOTHING = 1_000_000_000, 5
 
 LETTERS = bytes(32 if 48 <= c <= 57 else c for c in LETTERS_AND_DIGITS)
-RUN = "shard int, langs array<string>, terms array<string>, sources array<string>, counts array<long>, documents array<long>"
+#: A run has its terms in order, with the documents that have them and where their postings end: sources and counts.
+RUN = ("lang string, shard int, names array<string>, terms array<binary>, documents array<int>, ends array<int>, "
+       "sources array<int>, counts array<long>")
 FREQUENCIES = "lang string, term string, sources array<string>, counts array<long>"
 
 
 def _runs(block: dict[tuple[str, str], tuple[Counter, Counter]], shards: int) -> Iterator[pa.RecordBatch]:
-    """The block's counts, sorted by language, term and source: one row for each shard."""
-    dealt: list[list[tuple]] = [[] for _ in range(shards)]
-    for (lang, source), (counts, documents) in block.items():
-        for term, n in counts.items():
-            dealt[crc32(term) % shards].append((lang, term, source, n, documents[term]))
-    for shard, rows in enumerate(dealt):
-        if rows:
-            langs, terms, sources, counts, documents = zip(*sorted(rows))
-            strings, longs = pa.list_(pa.string()), pa.list_(pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([shard], pa.int32()), pa.array([langs], strings), pa.array([[t.decode() for t in terms]], strings),
-                 pa.array([sources], strings), pa.array([counts], longs), pa.array([documents], longs)],
-                ["shard", "langs", "terms", "sources", "counts", "documents"])
+    """The block's counts, sorted by term: for each language, one row for each shard."""
+    for lang, found in groupby(sorted(block), key=itemgetter(0)):
+        groups = list(found)
+        parts = [pa.table({"term": pa.array(counts.keys(), pa.binary()), "source": np.full(len(counts), i, np.int32),
+                           "shard": np.fromiter(map(crc32, counts), np.int64, len(counts)) % shards,
+                           "count": np.fromiter(counts.values(), np.int64, len(counts)),
+                           "documents": np.fromiter(map(documents.__getitem__, counts), np.int32, len(counts))})
+                 for i, (counts, documents) in enumerate(map(block.__getitem__, groups))]
+        run = pa.concat_tables(parts).sort_by([("shard", "ascending"), ("term", "ascending")]).combine_chunks()
+        shard, term = run.column("shard").to_numpy(), run.column("term").combine_chunks()
+        if not len(shard):
+            continue
+        first = np.flatnonzero(np.append(True, pc.not_equal(term[1:], term[:-1]).to_numpy(zero_copy_only=False)))
+        documents = np.add.reduceat(run.column("documents").to_numpy(), first).astype(np.int32)
+        cuts = np.flatnonzero(np.diff(shard, prepend=-1))
+        inside = np.searchsorted(first, cuts)  # a shard starts with a new term
+        ends = np.append(first[1:], len(shard)) - np.repeat(cuts, np.diff(inside, append=len(first)))
+        lists = lambda values, starts: pa.ListArray.from_arrays(pa.array(np.append(starts, len(values)), pa.int32()), values)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([lang] * len(cuts), pa.string()), pa.array(shard[cuts], pa.int32()),
+             pa.array([[source for _, source in groups]] * len(cuts), pa.list_(pa.string())),
+             lists(term.take(pa.array(first)), inside), lists(pa.array(documents), inside), lists(pa.array(ends, pa.int32()), inside),
+             lists(run.column("source").combine_chunks(), cuts), lists(run.column("count").combine_chunks(), cuts)],
+            [c.split()[0] for c in RUN.split(", ")])
 
 
 def term_runs(documents: DataFrame, shards: int, block_terms: int = BLOCK_TERMS) -> DataFrame:
@@ -75,25 +90,35 @@ def term_runs(documents: DataFrame, shards: int, block_terms: int = BLOCK_TERMS)
     return documents.select("lang", "source", F.col("text").cast("binary")).mapInArrow(counted, RUN)
 
 
+def _read_run(run: int, terms: pa.Array, documents: pa.Array) -> Iterator[tuple[bytes, int, int, int]]:
+    """Term, documents, run and place of a run's terms, a few at a time."""
+    for at in range(0, len(terms), READ_TERMS):
+        some, having = terms.slice(at, READ_TERMS).to_pylist(), documents.slice(at, READ_TERMS).to_pylist()
+        yield from zip(some, having, repeat(run), range(at, at + len(some)))
+
+
 def merge_runs(runs: DataFrame, least_documents: int) -> DataFrame:
     """Sources and counts of every term that enough documents of its language have."""
 
-    def merged(shard: pa.Table) -> pa.Table:
-        rows = (zip(*(shard.column(c)[i].as_py() for c in ("langs", "terms", "sources", "counts", "documents")))
-                for i in range(len(shard)))
-        kept = []
-        for (lang, term), found in groupby(heapq.merge(*rows), key=lambda r: r[:2]):
-            counts, documents = Counter(), 0
-            for _, _, source, n, having in found:
-                counts[source] += n
-                documents += having
-            if documents >= least_documents:
-                kept.append((lang, term, list(counts), list(counts.values())))
+    def merged(key: tuple, shard: pa.Table) -> pa.Table:
+        column = lambda name: [shard.column(name)[i].values for i in range(len(shard))]
+        names, kept = shard.column("names").to_pylist(), []
+        ends, sources, counts = ([v.to_numpy() for v in column(c)] for c in ("ends", "sources", "counts"))
+        rows = map(_read_run, range(len(shard)), column("terms"), column("documents"))
+        for term, found in groupby(heapq.merge(*rows), key=itemgetter(0)):
+            found = list(found)
+            if sum(r[1] for r in found) >= least_documents:
+                total = Counter()
+                for _, _, run, place in found:
+                    own = slice(ends[run][place - 1] if place else 0, ends[run][place])
+                    for source, n in zip(sources[run][own].tolist(), counts[run][own].tolist()):
+                        total[names[run][source]] += n
+                kept.append((key[0].as_py(), term.decode(), list(total), list(total.values())))
         columns = list(zip(*kept)) or [()] * 4
         kinds = (pa.string(), pa.string(), pa.list_(pa.string()), pa.list_(pa.int64()))
         return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], names=["lang", "term", "sources", "counts"])
 
-    return runs.groupBy("shard").applyInArrow(merged, FREQUENCIES)
+    return runs.groupBy("lang", "shard").applyInArrow(merged, FREQUENCIES)
 
 
 def _share(count: Column | str, total: str, terms: str) -> Column:
