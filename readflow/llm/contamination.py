@@ -10,7 +10,8 @@ passage's length. Case and ASCII punctuation don't matter.
    current word and the step decides whether the walk stays or moves on. Sequences at a
    small edit distance become sequences at a small Hamming distance.
 3. Embeddings that agree in a few sampled places are candidates. The sampling is repeated
-   until passages with as many random edits as allowed are found with the target recall.
+   until passages with as many edits as allowed are found with the target recall, whether words
+   were added, deleted, replaced or all of these.
    Where that would take too many samplings, every place with enough seeds is a candidate.
 4. Every candidate is checked by its exact edit distance.
 
@@ -33,6 +34,8 @@ from readflow.llm.words import LETTERS_AND_DIGITS, hash_runs, hash_words, mix, t
 SEED_WORDS, LEAST_WORDS = 3, 5
 #: Places of an embedding that a key samples, independent walks, and the recall to reach.
 SAMPLED, WALKS, RECALL = 3, 8, 0.99
+#: Kinds of edits whose recall is estimated, each with as many made-up changes of a passage.
+EDIT_KINDS, TRIALS = (frozenset({"add", "delete", "replace"}), frozenset({"add"}), frozenset({"delete"}), frozenset({"replace"})), 40
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 #: No more samplings than this for passages of one length.
 MOST_TABLES = 256
@@ -101,27 +104,27 @@ class PassageIndex:
         """Keys (walk, places, passages by key) for passages of one length, as many as the recall takes; none if that is too many."""
         own = [i for i, n in enumerate(self.lengths) if n == length]
         rng, edits = np.random.default_rng(length), allowed_edits(length, self.similarity)
-        missed, tables = np.ones(64), []
+        missed, tables = np.ones((len(EDIT_KINDS), TRIALS)), []
         base = self.passages[own[0]]
         changed = []
-        for _ in range(len(missed)):
+        for kinds in np.repeat(np.array(EDIT_KINDS, object), TRIALS):
             word = list(base)
-            for kind in rng.integers(0, 3, edits):
+            for kind in rng.choice(sorted(kinds), edits):
                 at = int(rng.integers(0, len(word)))
-                word[at:at + (kind != 0)] = [] if kind == 1 else [np.uint64(rng.integers(1, 1 << 62))]
+                word[at:at + (kind != "add")] = [] if kind == "delete" else [np.uint64(rng.integers(1, 1 << 62))]
             changed.append(np.array([*word, *rng.integers(1, 1 << 62, length)][:length], np.uint64))
         trial, known = np.concatenate(changed), np.concatenate([self.passages[i] for i in own])
-        walks = [(embed(trial, np.arange(len(missed)) * length, length, w),
+        walks = [(embed(trial, np.arange(missed.size) * length, length, w),
                   embed(known, np.arange(len(own)) * length, length, w)) for w in range(WALKS)]
-        while missed.mean() > 1 - self.recall and len(tables) < MOST_TABLES:
+        while missed.mean(1).max() > 1 - self.recall and len(tables) < MOST_TABLES:
             walk = len(tables) % WALKS
             places = np.sort(rng.choice(2 * length, SAMPLED, replace=False))
-            missed = missed * ~(walks[walk][0][:, places] == walks[walk][1][0, places]).all(1)
+            missed *= ~(walks[walk][0][:, places] == walks[walk][1][0, places]).all(1).reshape(missed.shape)
             keys: dict[int, list[int]] = {}
             for i, key in zip(own, self._key(walks[walk][1], places)):
                 keys.setdefault(key, []).append(i)
             tables.append((walk, places, keys))
-        return tables if missed.mean() <= 1 - self.recall else []
+        return tables if missed.mean(1).max() <= 1 - self.recall else []
 
     @staticmethod
     def _key(embedded: np.ndarray, places: np.ndarray) -> list[int]:

@@ -38,14 +38,16 @@ class WordTokens:
 
     Made for byte-level vocabularies whose words start with the space before them: such a space
     between two visible characters always begins a new token, so texts are cut there, and the unknown
-    words of many texts are encoded together and told apart by their first tokens.
+    words of many texts are encoded together and told apart by their first tokens. Texts with the name of
+    a special token in them are encoded as a whole.
     """
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # in a text, their names are ordinary text
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(special) or r"(?!)")
         self.known: dict[str, bytes] = {}
         names = self.tokenizer.get_vocab()
         self.begins_word = np.zeros(max(names.values()) + 1, bool)
@@ -67,7 +69,8 @@ class WordTokens:
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Token ids of whole texts."""
-        cut = [WORD_BORDER.split(t) if TWO_SPACES.search(t) else t.split(" ") for t in texts]
+        whole = {i for i, t in enumerate(texts) if self.special.search(t)}
+        cut = [[t] if i in whole else WORD_BORDER.split(t) if TWO_SPACES.search(t) else t.split(" ") for i, t in enumerate(texts)]
         if len(self.known) > REMEMBERED:
             self.known.clear()
         self.learn(set().union(*(words[1:] for words in cut)).difference(self.known))

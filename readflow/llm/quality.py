@@ -6,7 +6,8 @@ shrunk towards the pooled one and its diagonal; a score is the difference of
 the two log densities, from Mahalanobis distances with Cholesky factors that
 are inverted once when the model is fitted, mapped to a probability.
 
-NULL and empty texts have statistics like any other (all counts zero) and get a score.
+NULL and empty texts have statistics like any other (all counts zero) and get a score. Without any labelled
+document to learn from, every score is 0.5.
 """
 
 from __future__ import annotations
@@ -109,7 +110,8 @@ def fit_quality(documents: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROW
 
     rows = texts.select("label", statistics("text").alias("x")).toPandas()
     if rows.empty:
-        raise ValueError("no labelled document to fit a quality model on")
+        size = len(text_statistics(None))
+        return QuadraticDiscriminant(np.zeros((2, size)), np.zeros((2, size, size)), np.zeros(2), (0.0, 0.0))
     return QuadraticDiscriminant.fit(np.stack(rows["x"].to_numpy()), rows["label"].to_numpy())
 
 

@@ -5,9 +5,10 @@ payload. Its content is that of the latest earlier full response of the same can
 validators (ETag, or else Last-Modified) agree.
 
 ``captures`` has record_id, url, captured_at (timestamp), kind (``response`` or ``revisit``),
-headers (map of strings) and payload; more columns are ignored. Rows with NULL in url or captured_at
-can't be placed in time and stay unresolved. Of responses at the same time, the one with the
-greatest record_id counts as the latest. Of rows with the same record_id, one counts. Header names don't depend on case.
+headers (map of strings) and payload; more columns are ignored. Revisits with NULL in url or captured_at
+can't be placed in time and stay unresolved, and such responses confirm nothing, nor do those without a
+record_id. Of responses at the same time, the one with the greatest record_id counts as the latest. Of rows
+with the same record_id, one counts; revisits without one are kept each. Header names don't depend on case.
 """
 
 from __future__ import annotations
@@ -46,24 +47,27 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     response). Only resolved rows have a payload, and the response's headers brought up to date.
     """
     rows = captures.select(
-        "record_id", canonical_url(F.col("url")).alias("url"), "captured_at", "kind", _lower_names(F.col("headers")).alias("headers"),
+        "record_id", canonical_url(F.col("url")).alias("url"), "captured_at", "kind", _lower_names(F.col("headers")).alias("new"),
         F.floor(F.unix_timestamp("captured_at") / STRETCH_SECONDS).alias("stretch"))
-    mark = F.when(F.col("kind") == "response", F.struct("captured_at", "record_id"))
+    placeable = F.col("url").isNotNull() & F.col("captured_at").isNotNull()
+    placed = rows.where(placeable)
+    mark = F.when((F.col("kind") == "response") & F.col("record_id").isNotNull(), F.struct("captured_at", "record_id"))
     order = Window.partitionBy("url", "stretch").orderBy("captured_at", "kind", "record_id")
-    near = rows.select("record_id", "url", "captured_at", "kind", "stretch", F.max(mark).over(
-        order.rowsBetween(Window.unboundedPreceding, -1)).alias("near")).where("kind = 'revisit'")
+    near = placed.withColumn("near", F.max(mark).over(order.rowsBetween(Window.unboundedPreceding, -1))).where("kind = 'revisit'")
     # The latest response of every earlier stretch: one row per URL and stretch with captures.
-    ends = rows.groupBy("url", "stretch").agg(F.max(mark).alias("end"))
+    ends = placed.groupBy("url", "stretch").agg(F.max(mark).alias("end"))
     ends = ends.select("url", "stretch", F.max("end").over(
         Window.partitionBy("url").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)).alias("before"))
-    placed = near.join(ends, ["url", "stretch"], "left").select(
-        "record_id", F.coalesce("near", "before")["record_id"].alias("response_id")).dropDuplicates(["record_id"])
-    revisit = rows.where("kind = 'revisit'").select("record_id", "url", "captured_at", F.col("headers").alias("new")).dropDuplicates(["record_id"])
+    columns = ["record_id", "url", "captured_at", "new"]
+    found = near.join(ends, ["url", "stretch"], "left").select(*columns, F.coalesce("near", "before")["record_id"].alias("response_id"))
+    unplaced = rows.where(~placeable & (F.col("kind") == "revisit")).select(*columns)
+    revisit = found.unionByName(unplaced, allowMissingColumns=True)
+    revisit = revisit.where("record_id is not null").dropDuplicates(["record_id"]).unionByName(revisit.where("record_id is null"))
     response = captures.where("kind = 'response'").select(
         F.concat(F.lit("="), "record_id").alias("key"), _lower_names(F.col("headers")).alias("old"), "payload").dropDuplicates(["key"])
     # Revisits without a response get keys of their own, or they would all meet in one task.
-    key = F.coalesce(F.concat(F.lit("="), "response_id"), F.concat(F.lit("?"), "record_id"))
-    found = revisit.join(placed, "record_id", "left").withColumn("key", key).join(response, "key", "left")
+    key = F.coalesce(F.concat(F.lit("="), "response_id"), F.concat(F.lit("?"), F.coalesce(F.col("record_id").cast("string"), F.xxhash64("url", "captured_at").cast("string"))))
+    found = revisit.withColumn("key", key).join(response, "key", "left")
 
     same = lambda name: F.regexp_replace(F.col("new")[name], "^W/", "") == F.regexp_replace(F.col("old")[name], "^W/", "")
     agrees = F.coalesce(same("etag"), same("last-modified"), F.lit(True))

@@ -8,6 +8,7 @@ import os
 import random
 import re
 from collections import Counter
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -177,6 +178,22 @@ def test_long_passages_with_as_many_edits_as_allowed_are_found():
     assert missed == []
 
 
+@pytest.mark.parametrize("change", [["add"], ["delete"], ["replace"], ["add", "delete", "replace"]])
+def test_passages_with_any_kind_of_edits_are_found(change):
+    rng, missed = random.Random(9), 0
+    for length in (20, 60, 100):
+        passages = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(length)) for _ in range(15)]
+        index = contamination.PassageIndex(list(range(15)), [p.encode() for p in passages], 0.8)
+        for i, passage in enumerate(passages):
+            words = passage.split()
+            for _ in range(length // 5):
+                at, kind = rng.randrange(len(words)), rng.choice(change)
+                words[at:at + (kind != "add")] = [] if kind == "delete" else ["new"]
+            text = f"{prose(i, 50)} {' '.join(words)} {prose(i + 50, 50)}".encode()
+            missed += i not in index.find(*contamination.hash_words([b"none", text])).get(1, {})
+    assert missed <= 4
+
+
 def plain_edits(passage, text):
     rows = [[0] * (len(text) + 1)]
     for i, p in enumerate(passage, 1):
@@ -209,21 +226,24 @@ def test_packing_has_no_gaps_and_stays_near_the_bound(spark, capacity):
 def test_pieces_are_those_of_the_tokenizer(spark, odd_texts):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    texts = [*odd_texts, "a  b \n c", "a 　 b", "\n\nx it's", " lead"]
+    texts = [*odd_texts, "a  b \n c", "a 　 b", "\n\nx it's", " lead", "end <|endoftext|> x"]
     tokenizer, got = Tokenizer.from_file(path), {}
     for r in packing.pack_documents(documents(spark, texts), path).collect():
-        got.setdefault(r["doc_id"], []).append((r["piece"], r["start"], r["length"]))
+        got.setdefault(r["doc_id"], []).append((r["piece"], r["start"], r["length"], r["ids_crc32"]))
     for i, text in enumerate(texts, 1):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
         assert sum(p[2] for p in got[i]) == len(ids) and all(p[2] == 1024 for p in sorted(got[i])[1:])
+        assert all(crc == crc32(np.array(ids[start:start + n], "<u4").tobytes()) for _, start, n, crc in got[i])
 
 
 def test_remembered_words_give_the_ids_of_whole_texts():
     parts = [*"aB1!é中Ġ", *[" "] * 6, "\n", "\t", "\r", "\x1c", "\x85", "\u00a0", "\u200b", "\u3000", "'s", "<|endoftext|>"]
     draw = random.Random(4)
     texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(20_000)]
-    words = packing.WordTokens(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    whole = [e.ids for e in words.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    words = packing.WordTokens(path)
+    whole = [e.ids for e in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
     assert [np.frombuffer(x, np.uint32).tolist() for x in words.encode(texts)] == whole
 
 
@@ -286,6 +306,13 @@ def test_revisits_take_the_latest_earlier_response(spark):
     assert {i: (r["status"], r["response_id"], r["payload"]) for i, r in got.items()} == {
         3: ("resolved", 2, "new"), 4: ("resolved", 1, "old"), 5: ("changed", 2, None), 6: ("missing", None, None), 7: ("missing", None, None)}
     assert got[3]["headers"] == {"etag": 'W/"b"', "x": "2"} and got[4]["headers"]["content-type"] == "t"
+    # Nothing without a URL or a time is resolved, and rows without an id are all kept.
+    odd = [(1, None, 0, "response", {}, "a"), (2, None, 5, "revisit", {}, None), (3, "http://b/", None, "response", {}, "b"),
+           (4, "http://b/", None, "revisit", {}, None), (None, "http://c/", 9, "revisit", {}, None), (None, "http://c/", 9, "revisit", {}, None),
+           (7, "http://c/", 1, "response", {}, "c"), (None, "http://c/", 2, "response", {}, "d")]
+    odd = spark.createDataFrame(odd, table.drop("captured_at").schema).withColumn("captured_at", F.timestamp_seconds("at"))
+    got = sorted((r["record_id"] or 0, r["status"], r["payload"]) for r in resolve_revisits(odd).collect())
+    assert got == [(0, "resolved", "c"), (0, "resolved", "c"), (2, "missing", None), (4, "missing", None)]
     url = spark.range(1).select(canonical_url(F.lit("https://A.b:443/P?#f"))).first()[0]
     assert url == "https://a.b/P"
 
@@ -375,8 +402,12 @@ def test_source_divergence_matches_brute_force(spark, odd_texts, monkeypatch):
 
 def test_empty_tables(spark):
     none = documents(spark, ["x"]).limit(0)
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     for job in (private_data.find_private_data, simhash.simhash_components, substrings.remove_repeated_passages, phrases.fingerprint_edits,
+                lambda d: packing.pack_documents(d, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")),
+                lambda d: quality.score_quality(d, labels), lambda d: toxicity.score_toxicity(d, labels),
                 positions.remove_repeated_bytes, lambda d: search.rank_documents(d, d.withColumnRenamed("doc_id", "item_id")),
                 lambda d: language.identify_languages(d.withColumn("lang", F.lit("x"))),
                 lambda d: divergence.audit_sources(d.select("text", F.lit("x").alias("lang"), F.lit("y").alias("source")))):
         assert job(none).count() == 0
+    assert [r["score"] for r in quality.score_quality(documents(spark, ["x", None]), labels).collect()] == [0.5, 0.5]
