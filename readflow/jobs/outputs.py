@@ -25,8 +25,7 @@ from readflow.operators import policies as pol
 from readflow.operators import snapshots as sn
 from readflow.operators.chunks import epoch_micros
 from readflow.session import materialize, workspace
-from readflow.sinks.files import (assemble_files, qualified_path, remove_own_folder, write_fastq_files,
-                                  write_sheets)
+from readflow.sinks.files import fastq_record, qualified_path, write_shared_files, write_sheets
 from readflow.sinks.publish import publish_files as publish
 from readflow.sinks.tables import append_rows, rows_at, write_processed as store_processed
 from readflow.sources.files import list_chunk_files, read_fastq
@@ -51,32 +50,18 @@ def write_snapshot_files(processed: DataFrame, reads: DataFrame, out: str,
 
     Snapshot m of a folder holds the valid records of every chunk numbered up to
     m, in (chunk number, read_idx, fastq) order, so a record sits in many
-    snapshots. Each (folder, chunk number) group is compressed once, as one gzip
-    member, and every snapshot file is then assembled by concatenating its
-    members in number order (a sequence of gzip members is one gzip file). The
-    records are compressed once however many snapshots share them; assembly is a
-    byte copy on the executors, one task per snapshot file. A snapshot without valid
-    records gets an empty gzip file, and a member that has gone missing is an error.
+    snapshots. Each (folder, chunk number) group is compressed once and shared by
+    the snapshots that hold it. A snapshot without valid records gets an empty gzip file.
     Returns the number of files written.
     """
-    spark = processed.sparkSession
     pairs = sn.recorded_snapshots(processed)
     if only is not None:
         pairs = pairs.join(only.select("merged").distinct(), "merged", "left_semi")
-    members_root = f"{out.rstrip('/')}/_members-{uuid.uuid4().hex}"
-    member_key = F.concat(F.col("dir"), F.lit("/"), F.col("number").cast("string"), F.lit(".fastq.gz"))
-    chunk_numbers = pairs.select("dir", "fastq", "number").distinct()
-    records = reads.where(sn.is_valid_read()).join(chunk_numbers, ["dir", "fastq"]) \
-        .withColumn("_member", member_key)
-    write_fastq_files(records, "_member", ["read_idx", "fastq"], members_root)
-    with_reads = records.select("dir", "number", F.lit(True).alias("_has_reads")).distinct()
-    member_path = F.concat(F.lit(members_root + "/"), F.regexp_replace(member_key, "^/+", ""))
-    parts = pairs.select("merged", "dir", "number").distinct().join(with_reads, ["dir", "number"], "left").select(
-        F.col("merged").alias("target"), F.when(F.col("_has_reads"), member_path).alias("part"),
-        F.col("number").alias("pos"))
-    written = assemble_files(parts, out).count()
-    remove_own_folder(spark, members_root)
-    return written
+    member = F.concat(F.col("dir"), F.lit("/"), F.col("number").cast("string"))
+    chunk_numbers = pairs.select("dir", "fastq", member.alias("member")).distinct()
+    records = reads.where(sn.is_valid_read()).join(chunk_numbers, ["dir", "fastq"])
+    holds = pairs.select(F.col("merged").alias("target"), member.alias("member"), F.col("number").alias("pos")).distinct()
+    return write_shared_files(holds, records, "member", ["read_idx", "fastq"], fastq_record(), out)
 
 
 def write_snapshots(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:

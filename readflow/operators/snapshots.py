@@ -235,18 +235,21 @@ def cumulative_downsize(chunks: DataFrame, scored: DataFrame, budget: int,
 def later_snapshots(chunks: DataFrame, snapshots: DataFrame, chunk_pos: str, snap_pos: str) -> DataFrame:
     """(chunk, snapshot) pairs of a folder where the snapshot's position is at least the chunk's.
 
-    Each chunk row is expanded to the positions from its own up to the folder's
-    last snapshot (a map-side ``explode``), then matched to snapshots on
-    (dir, position) - an equi-join that spreads a hot folder over many tasks
-    instead of comparing all its chunks with all its snapshots in one.
-    Positions may have gaps; positions with no snapshot simply find no match.
+    A folder's snapshots are counted from 1 in order of position, however large the gaps between
+    positions. Each chunk is repeated (a map-side ``explode``) for the counts from its first
+    snapshot to the last, then matched to snapshots on (dir, count) - an equi-join that spreads a
+    hot folder over many tasks instead of comparing all its chunks with all its snapshots in one.
     """
-    last = snapshots.groupBy("dir").agg(F.max(snap_pos).alias("_last"))
-    expanded = chunks.join(last, "dir").select(
-        *chunks.columns,
-        F.explode(F.sequence(F.col(chunk_pos).cast("bigint"), F.col("_last").cast("bigint"))).alias("_at"))
-    snaps = snapshots.withColumn("_at", F.col(snap_pos).cast("bigint"))
-    return expanded.join(snaps, ["dir", "_at"]).drop("_at")
+    places = lambda rows, pos, kind: rows.select("dir", F.col(pos).cast("bigint").alias("_pos"), F.lit(kind).alias("_kind")).distinct()
+    before = Window.partitionBy("dir").orderBy("_pos", "_kind").rowsBetween(Window.unboundedPreceding, -1)
+    counted = places(chunks, chunk_pos, 0).unionByName(places(snapshots, snap_pos, 1)).withColumn(
+        "_at", 1 + F.coalesce(F.sum("_kind").over(before), F.lit(0)))
+    counted = counted.withColumn("_last", F.max(F.when(F.col("_kind") == 1, F.col("_at"))).over(Window.partitionBy("dir")))
+    at = lambda rows, pos, kind: rows.withColumn("_pos", F.col(pos).cast("bigint")).join(
+        counted.where(F.col("_kind") == kind).drop("_kind"), ["dir", "_pos"]).drop("_pos")
+    held = at(chunks, chunk_pos, 0).where(F.col("_at") <= F.col("_last"))
+    held = held.select(*chunks.columns, F.explode(F.sequence("_at", "_last")).alias("_at"))
+    return held.join(at(snapshots, snap_pos, 1).drop("_last"), ["dir", "_at"]).drop("_at")
 
 
 def snapshot_membership(chunks: DataFrame, snapshots: DataFrame) -> DataFrame:

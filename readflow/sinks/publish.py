@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from readflow.functions.status import ERROR, UPLOADED
+from readflow.sinks.files import open_fs, spread
 
 RESULT_SCHEMA = "file_path string, remote_path string, status int, copied boolean"
 
@@ -26,14 +27,12 @@ def _copy_missing(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         statuses, copied = [], []
         for src, dst in zip(pdf["src"], pdf["dst"]):
             try:
-                filesystem, dst_path = pafs.FileSystem.from_uri(dst) if "://" in dst \
-                    else (pafs.LocalFileSystem(), dst)
+                filesystem, dst_path = open_fs(dst)
                 if filesystem.get_file_info(dst_path).type != pafs.FileType.NotFound:
                     statuses.append(UPLOADED)
                     copied.append(False)
                     continue
-                src_fs, src_path = pafs.FileSystem.from_uri(src) if "://" in src \
-                    else (pafs.LocalFileSystem(), src)
+                src_fs, src_path = open_fs(src)
                 parent = dst_path.rsplit("/", 1)[0]
                 filesystem.create_dir(parent, recursive=True)
                 partial = f"{dst_path}.partial-{uuid.uuid4().hex}"
@@ -57,4 +56,4 @@ def _copy_missing(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def publish_files(files: DataFrame) -> DataFrame:
     """Deliver ``files`` (``file_path, remote_path, src, dst``): 2 when present or
     copied, 8 when the copy failed. ``src``/``dst`` are the physical locations."""
-    return files.select("file_path", "remote_path", "src", "dst").mapInPandas(_copy_missing, RESULT_SCHEMA)
+    return spread(files.select("file_path", "remote_path", "src", "dst"), "file_path").mapInPandas(_copy_missing, RESULT_SCHEMA)

@@ -122,7 +122,7 @@ def test_snapshot_files_leave_no_member_folder(spark, folder):
     t = RunTables(spark, folder)
     n = outputs.write_snapshot_files(t.processed_chunks, t.fastq_reads, out)
     assert n > 0
-    assert not [name for name in os.listdir(out) if name.startswith("_members-")]
+    assert not [name for name in os.listdir(out) if name.startswith("_")]
 
 
 def test_snapshot_files_read_back_match_the_files(spark, folder):
