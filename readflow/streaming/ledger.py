@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from readflow.jobs.ledger import LEDGER_UPSERT_SQL
 from readflow.operators.ledger import ledger_upsert
 from readflow.session import workspace
-from readflow.streaming.runner import epoch_writer, latest_by_key, run_once, table_stream
+from readflow.streaming.runner import epoch_writer, latest_by_key, run, table_stream
 
 LEDGER_STATE = ("file_path string, sample_id string, barcode string, remote_path string, "
                 "status int, tag string, first_seq bigint")
@@ -26,7 +26,7 @@ def ledger_stream(spark: SparkSession, folder: str, out: str | None = None, glob
     """Follow the write log until caught up; returns every tracked file's current record."""
     root = out or workspace(spark, "ledger_stream")
     writes = table_stream(spark, folder, "status_events", glob, files_per_trigger)
-    run_once(ledger_upsert(writes), epoch_writer(f"{root}/changes"), f"{root}/checkpoint", "update")
+    run(ledger_upsert(writes), epoch_writer(f"{root}/changes"), f"{root}/checkpoint", "update")
     return latest_by_key(spark, f"{root}/changes", ["file_path"], LEDGER_STATE) \
         .select("file_path", "sample_id", "barcode", "remote_path", F.col("status").cast("int"),
                 "tag", "first_seq")

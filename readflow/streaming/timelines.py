@@ -15,7 +15,7 @@ from readflow.jobs.timeline import PROJECT_TIMELINES_SQL
 from readflow.operators.timeline import project_timelines
 from readflow.session import workspace
 from readflow.sources.tables import RunTables, ddl
-from readflow.streaming.runner import run_once, table_stream
+from readflow.streaming.runner import run, table_stream
 
 TIMELINE_SCHEMA = "accid string, time_elapsed double, coverage double, project string"
 
@@ -44,7 +44,7 @@ def timelines_stream(spark: SparkSession, folder: str, out: str | None = None,
          .partitionBy("project").parquet(series))
 
     results = table_stream(spark, folder, "detection_results", glob, files_per_trigger)
-    run_once(results, handle, f"{root}/checkpoint")
+    run(results, handle, f"{root}/checkpoint")
     return spark.read.schema(TIMELINE_SCHEMA).parquet(series) \
         .select("project", "accid", "time_elapsed", "coverage")
 

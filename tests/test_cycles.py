@@ -2,24 +2,32 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 import tempfile
 from dataclasses import replace
 
 import pandas as pd
+import pytest
 
-from brute import chunk_order, latest_listing, load, per_name
+from brute import chunk_order, latest_listing, load, per_name, stem, valid_reads
 from readflow.config import DEFAULT_RUN
-from readflow.jobs import cycles
+from readflow.jobs import cycles, metadata, replies, timeline
+from readflow.jobs.results import fetch_results
+from readflow.sources.tables import ddl
 
 START = pd.Timestamp("2026-03-02T08:00:00")
 
 
 def expected_merge(folder: str, limit: int) -> pd.DataFrame:
-    order = chunk_order(folder).sort_values(["dir", "seq"]).reset_index(drop=True)
+    return merge_rows(folder, chunk_order(folder), limit)
+
+
+def merge_rows(folder: str, order: pd.DataFrame, limit: int) -> pd.DataFrame:
+    order = order.sort_values(["dir", "seq"]).reset_index(drop=True)
     order["cum"] = order.fillna({"size_bytes": 0}).groupby("dir")["size_bytes"].cumsum()
     order["kept"] = (order.cum <= limit) | (order.seq == 0)
-    reads = load(folder, "fastq_reads").groupby(["dir", "fastq"]).size().rename("c").reset_index()
+    reads = valid_reads(folder).groupby(["dir", "fastq"]).size().rename("c").reset_index()
     order = order.merge(reads, on=["dir", "fastq"], how="left").fillna({"c": 0})
     order["n_reads"] = order.c.where(order.kept, 0).groupby(order.dir).cumsum().astype(int)
     new = order[order.is_new].copy()
@@ -45,7 +53,72 @@ def test_merge_describe_cycle_matches_rules(spark, folder):
     pd.testing.assert_frame_equal(got, want, check_dtype=False)
     sheets = [f for f in os.listdir(os.path.join(out, "metadata_dir")) if f.endswith("_metadata.tsv")]
     assert len(sheets) == (1 if len(want) else 0)
-    written = []
-    for root, _, files in os.walk(os.path.join(out, "snapshots")):
-        written += [f for f in files if f.endswith(".fastq.gz")]
-    assert sorted(written) == sorted(m.rsplit("/", 1)[-1] for m in want.merged)
+    assert_files_hold(os.path.join(out, "snapshots"), folder, chunk_order(folder), limit, want)
+
+
+def assert_files_hold(out: str, folder: str, order: pd.DataFrame, limit: int, rows: pd.DataFrame) -> None:
+    """Each snapshot's file holds the valid reads of its chunks, in (seq, read_idx) order, and there are no other files."""
+    files = {os.path.join(root, f)[len(out):] for root, _, names in os.walk(out) for f in names if not f.endswith(".crc")}
+    assert files == set(rows.merged)
+    order = order.sort_values(["dir", "seq"]).copy()
+    order["cum"] = order.fillna({"size_bytes": 0}).groupby("dir")["size_bytes"].cumsum()
+    kept = order[(order.cum <= limit) | (order.seq == 0)]
+    reads = valid_reads(folder).merge(kept[["dir", "fastq", "seq"]], on=["dir", "fastq"]).sort_values(["dir", "seq", "read_idx"])
+    for row in rows.itertuples():
+        own = reads[(reads.dir == row.dir) & (reads.seq <= row.seq)]
+        with gzip.open(out + row.merged, "rt", newline="") as fh:
+            text = fh.read()
+        assert text == "".join(f"{h}\n{s}\n+\n{q}\n" for h, s, q in zip(own.header, own.sequence, own.quality))
+        assert len(own) == row.n_reads
+
+
+def test_delivery_copies_what_the_platform_lacks_and_records_failures(spark, folder):
+    out = tempfile.mkdtemp(prefix="rf-deliver-")
+    status = {r.key: r.status for r in replies.platform_sample_status(spark, folder).collect()}
+    newest = {r.merged for r in metadata.select_last(spark, folder).collect()}
+    wanted = {m for m in newest if status.get(stem(m), 0) in (0, 8)}
+    sheet = f"rt2603_delivery_{load(folder, 'processed_chunks').batch_id.max() + 1}_metadata.tsv"
+    for fail in (False, True):
+        root = f"{out}/{fail}"
+        config = DEFAULT_RUN if not fail else replace(DEFAULT_RUN, staging_root="/" + "x" * 300)  # a name too long to create
+        ledger = {r.file_path: (r.status, r.tag) for r in cycles.deliver_track_cycle(spark, folder, root, config).collect()}
+        receipts = {r.file_path: r.status for r in spark.read.parquet(f"{root}/receipts/*").collect()}
+        assert set(receipts) == wanted | {f"/metadata_dir/{sheet}"} and set(receipts.values()) == {8 if fail else 2}
+        assert ledger[f"/metadata_dir/{sheet}"] == (8 if fail else 2, "metadata")
+        assert newest <= set(ledger)
+        for merged in wanted:
+            answer = status.get(stem(merged))
+            assert ledger[merged][0] == (receipts[merged] if answer is None else answer) or ledger[merged][1] != "fastq"
+        staged = {f for _, _, names in os.walk(f"{root}/staging") for f in names if not f.endswith(".crc")}
+        assert staged == (set() if fail else {m.rsplit("/", 1)[-1] for m in wanted} | {sheet})
+
+
+def test_analysis_cycle_charts_fetched_results_only(spark, folder):
+    out = tempfile.mkdtemp(prefix="rf-analyze-")
+    got = cycles.analyze_chart_cycle(spark, folder, out).toPandas()
+    fetched = {f[:-4] for f in os.listdir(f"{out}/results/files") if f.endswith(".tsv")}
+    if not fetched:
+        pytest.skip("the platform names no results of launched samples here")
+    every = timeline.project_timelines(spark, folder).toPandas()
+    want = every[every.project.isin(fetched)]
+    key = ["project", "accid", "time_elapsed"]
+    pd.testing.assert_frame_equal(got.sort_values(key).reset_index(drop=True), want.sort_values(key).reset_index(drop=True))
+    launched = spark.read.parquet(f"{out}/status_events").where("status = 4").count()
+    assert launched > 0
+
+
+def test_fetched_text_survives_a_round_trip(spark):
+    # Made-up results, replies and ledger writes.
+    texts = ['a\tb', '"quoted" \'x\'', 'two\nlines', 'dos\r\nlines', '  spaces ', '\\n', '', None, 'NaN', '#é😀', 'old\rmac', '""']
+    results = spark.createDataFrame([("s 1+%", i, "n", "a", t, None, "r", t, float("nan") if i % 2 else 0.1 + i, None, 1e-17, i) for i, t in enumerate(texts)],
+                                    ddl("detection_results"))
+    writes = spark.createDataFrame([("f", "s 1+%", 4), ("g", "other", 3), ("h", "nothing yet", 4)], "file_path string, sample_id string, status int")
+    said = [("s 1+%", 1, "ok\n/old.tsv"), ("s 1+%", 5, "done\n/new.tsv\n"), ("s 1+%", 9, "busy"), ("other", 3, "/x.tsv")]
+    said = spark.createDataFrame([("results", k, n, o, None) for k, n, o in said], ddl("platform_replies"))
+    out = tempfile.mkdtemp(prefix="rf-fetch-")
+    for _ in range(2):
+        got = fetch_results(writes, said, results, out).orderBy("row_idx").collect()
+        assert [(r.description, r.leaf_id) for r in got] == [(t or None, t or None) for t in texts]
+        assert [r.coverage for r in got] == [None if i % 2 else 0.1 + i for i in range(len(texts))]
+        assert {(r.project, r.source_path, r.ref_proportion) for r in got} == {("s 1+%", "/new.tsv", 1e-17)}
+    assert os.listdir(f"{out}/files") == ["s 1+%.tsv"]

@@ -6,15 +6,20 @@ from __future__ import annotations
 import math
 import os
 import tempfile
+from dataclasses import replace
 
 import pandas as pd
+import pytest
 
 from readflow.sources.tables import table_path
-from conftest import rows_of
+from brute import chunk_order
+from conftest import data_root, rows_of
+from readflow.config import DEFAULT_RUN
 from readflow.jobs import chunks as chunk_jobs
 from readflow.jobs import ledger as ledger_jobs
 from readflow.jobs import timeline as timeline_jobs
 from readflow.streaming import chunks, ledger, timelines
+from test_cycles import assert_files_hold, merge_rows
 
 
 def load(folder: str, name: str) -> pd.DataFrame:
@@ -64,20 +69,61 @@ def test_stream_chunks_emits_each_chunk_once(spark, folder):
     assert dict(zip(got.path, got.batch_id)) == expected
 
 
-def test_monitor_restart_equals_one_pass(spark, folder):
-    listing = load(folder, "chunk_files").sort_values("listed_at")
+def expected_monitor(folder: str) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """Rows and chunk order of the monitoring cycles, from plain rules: new chunks by (cycle, natural name)."""
+    order = chunk_order(folder)
+    listing = load(folder, "chunk_files")[["dir", "file_name", "path", "listed_at"]]
+    listing["listed_at"] = pd.to_datetime(listing.listed_at.astype(object), utc=True).dt.tz_localize(None)
+    first = listing.groupby(["dir", "file_name", "path"]).listed_at.min().groupby(level=[0, 1]).min()
+    cycle = (first - pd.Timestamp("2026-03-02T08:00:00")) // pd.Timedelta(seconds=600)
+    order["batch_id"] = [cycle.get((d, f)) if new else -1 for d, f, new in zip(order.dir, order.fastq, order.is_new)]
+    order = order.sort_values(["dir", "batch_id", "seq"]).reset_index(drop=True)
+    order["seq"] = order.groupby("dir").cumcount()
+    rows = merge_rows(folder, order, LIMIT)
+    return rows.merge(order[["dir", "fastq", "batch_id"]], on=["dir", "fastq"]), order
 
-    def run(src, out):
-        return chunks.monitor_chunks_stream(spark, src, out, glob="part-*.parquet",
-                                            files_per_trigger=1, tables=folder)
-
-    resumed = rows_of(two_phase(run, listing))
-    one = tempfile.mkdtemp(prefix="rf-in-")
-    split_into(listing, one, 4)
-    single = rows_of(run(one, tempfile.mkdtemp(prefix="rf-stream-")))
-    assert resumed == single
-    merged = [r[5] for r in single]
-    assert len(merged) == len(set(merged))
+
+LIMIT = 60_000
+
+
+@pytest.mark.parametrize("folder", [os.path.join(data_root(), "odd")], ids=["odd"])
+def test_monitoring_merges_as_chunks_arrive(spark, folder):
+    listing = load(folder, "chunk_files").sort_values("listed_at")
+    incoming, out = tempfile.mkdtemp(prefix="rf-in-"), tempfile.mkdtemp(prefix="rf-stream-")
+    files = f"{out}/output/snapshots"
+
+    def run():
+        found = chunks.monitor_chunks_stream(spark, incoming, out, replace(DEFAULT_RUN, max_bytes=LIMIT), glob="part-*.parquet",
+                                             files_per_trigger=1, tables=folder).toPandas().sort_values(["dir", "fastq"]).reset_index(drop=True)
+        written = {os.path.join(root, f)[len(files):] for root, _, names in os.walk(files) for f in names if not f.endswith(".crc")}
+        return found, {f: os.stat(files + f).st_ino for f in written}
+
+    split_into(listing, incoming, 3, 0, 2)
+    early, before = run()
+    assert set(early.merged) <= set(before)
+    split_into(listing, incoming, 3, 2)
+    got, after = run()
+    want, order = expected_monitor(folder)
+    want = want.sort_values(["dir", "fastq"]).reset_index(drop=True)[got.columns]
+    want["time"], got["time"] = want.time.round(6), got.time.round(6)
+    pd.testing.assert_frame_equal(got, want, check_dtype=False)
+    assert_files_hold(files, folder, order, LIMIT, got)
+    # Folders without new listings keep the files of finished cycles.
+    quiet = set(listing.dir) - set(listing.iloc[math.ceil(len(listing) / 3) * 2:].dir)
+    assert all(after[m] == before[m] for m in early[early.dir.isin(quiet)].merged)
+    cycles = set(spark.read.parquet(f"{out}/output/processed").toPandas().batch_id)
+    assert cycles == set(got.batch_id) and len([f for f in os.listdir(f"{out}/output/metadata_dir") if f.endswith(".tsv")]) == len(cycles)
+
+
+@pytest.mark.parametrize("folder", [os.path.join(data_root(), "odd")], ids=["odd"])
+def test_timed_cycles_equal_one_pass(spark, folder):
+    listing, out = load(folder, "chunk_files").sort_values("listed_at"), tempfile.mkdtemp(prefix="rf-timed-")
+    incoming = tempfile.mkdtemp(prefix="rf-in-")
+    split_into(listing, incoming, 3)
+    for batches in (1, 3):  # stopped after the first cycle, then run to the end
+        done = lambda query: query.lastProgress is not None and query.lastProgress["batchId"] >= batches - 1
+        got = chunks.stream_chunks(spark, incoming, out, glob="part-*.parquet", files_per_trigger=1, interval_seconds=1, finished=done)
+    assert rows_of(got) == rows_of(chunks.stream_chunks(spark, folder))
 
 
 def test_timelines_stream_equals_batch(spark, folder):
