@@ -18,6 +18,9 @@ class RunConfig:
     merged_root: str = "/data/seqrun_0302/merged"
     staging_root: str = "/home/platform/uploads/rt2603"
     results_root: str = "/data/seqrun_0302/results"
+    # Files made to fit the platform's upload limit, and samples merged from two flow cells.
+    upload_root: str = "/data/seqrun_0302/upload"
+    topped_up_root: str = "/data/seqrun_0302/merged_cells"
     # Cycle length of the monitoring loop, in seconds.
     cycle_seconds: int = 600
     # Merge size limit in bytes (kilobytes x 1000); 400,000 kB by default.

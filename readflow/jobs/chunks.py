@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from readflow.config import DEFAULT_RUN, RunConfig
 from readflow.functions.text import read_id
-
 from readflow.operators import chunks as ch
 from readflow.operators import snapshots as sn
 from readflow.session import materialize, workspace
@@ -51,7 +50,7 @@ def chunk_elapsed(spark: SparkSession, folder: str, config: RunConfig = DEFAULT_
 def name_snapshots(spark: SparkSession, folder: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Barcode, sample id and snapshot path of every new chunk."""
     t = RunTables(spark, folder)
-    seq = ch.sequence_chunks(new_chunk_rows(t), t.processed_chunks)
+    seq = ch.next_free_numbers(new_chunk_rows(t), t.processed_chunks)
     return ch.name_snapshots(seq, config.tag, config.merged_root) \
         .select("dir", "file_name", "seq", "barcode", "sample_id", "merged")
 

@@ -100,6 +100,17 @@ def sequence_chunks(new: DataFrame, processed: DataFrame,
     )
 
 
+def next_free_numbers(new: DataFrame, processed: DataFrame) -> DataFrame:
+    """Number new chunks per folder after the greatest snapshot number recorded there, from 0 in a new folder.
+
+    Unlike ``sequence_chunks``, this never gives a number that a recorded snapshot has, also if
+    that folder's numbers have gaps.
+    """
+    last = processed.groupBy("dir").agg(F.max(snapshot_number("merged")).alias("_last"))
+    numbered = sequence_chunks(new, processed.limit(0)).join(last, "dir", "left")
+    return numbered.withColumn("seq", (F.col("seq") + 1 + F.coalesce("_last", F.lit(-1))).cast("int")).drop("_last")
+
+
 def chunk_elapsed(chunks: DataFrame, run_start: str | datetime) -> DataFrame:
     """Seconds from the run's start to each chunk's modification time."""
     return chunks.select("path", "dir", seconds_since("mtime", epoch_micros(run_start))

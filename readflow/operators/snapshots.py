@@ -88,7 +88,7 @@ def downsize(snapshot_reads: DataFrame, snapshot_cols: list[str], budget: int,
     return downsize_scored(scored, snapshot_cols, budget).drop("_h", "_w")
 
 
-def downsize_scored(scored: DataFrame, snapshot_cols: list[str], budget: int) -> DataFrame:
+def downsize_scored(scored: DataFrame, snapshot_cols: list[str], budget: int, bucket: Column | None = None) -> DataFrame:
     """Keep, per snapshot, the longest prefix of its reads in hash order that fits ``budget``.
 
     Reads are ranked by their content hash ``_h`` (ties broken by ``fastq,
@@ -100,11 +100,12 @@ def downsize_scored(scored: DataFrame, snapshot_cols: list[str], budget: int) ->
 
     ``scored`` has the ``snapshot_cols``, ``fastq, read_idx``, the hash ``_h``
     and the record bytes ``_w`` (see ``score_reads``); kept rows are returned
-    with their columns unchanged.
+    with their columns unchanged. If ``_h`` isn't a 64-bit number, ``bucket`` gives its
+    hash bucket, in the same order.
     """
     keys = [F.col(c) for c in snapshot_cols]
     cols = scored.columns
-    scored = scored.withColumn("_db", F.shiftright("_h", 64 - DOWNSIZE_BUCKET_BITS))
+    scored = scored.withColumn("_db", F.shiftright("_h", 64 - DOWNSIZE_BUCKET_BITS) if bucket is None else bucket)
     buckets = scored.groupBy(*keys, "_db").agg(F.sum("_w").alias("_b_bytes"))
     wb = Window.partitionBy(*keys).orderBy("_db")
     buckets = buckets.select(

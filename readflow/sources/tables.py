@@ -53,6 +53,7 @@ TABLE_COLUMNS: dict[str, list[tuple[str, str]]] = {
         ("id", "bigint"), ("sample_id", "string"), ("barcode", "string"), ("file_path", "string"),
         ("remote_path", "string"), ("status", "int"),
     ],
+    "chunk_blobs": [("path", "string"), ("content", "binary")],
 }
 
 

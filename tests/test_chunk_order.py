@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from brute import chunk_order, number, stem, valid_reads
+from brute import chunk_order, load, number, stem, valid_reads
 from readflow.jobs import chunks
 
 
@@ -21,6 +21,12 @@ def test_name_snapshots(spark, folder):
     got = chunks.name_snapshots(spark, folder).collect()
     merged = [r.merged for r in got]
     assert len(merged) == len(set(merged))
+    recorded = load(folder, "processed_chunks")
+    assert not set(merged) & set(recorded.merged)
+    last = {d: max(map(number, g.merged)) for d, g in recorded.groupby("dir")}
+    for d in {r.dir for r in got}:
+        numbers = sorted(r.seq for r in got if r.dir == d)
+        assert numbers == list(range(last.get(d, -1) + 1, last.get(d, -1) + 1 + len(numbers)))
     for r in got:
         barcode = r.dir.rsplit("/", 1)[-1]
         assert r.barcode == barcode and r.sample_id == f"{barcode}_rt2603"
