@@ -106,7 +106,7 @@ RUN_YIELD_REPORT_SQL = f"""
 WITH files AS (SELECT dir, file_name, arg_max(mtime, (listed_at, size_bytes, mtime)) AS mtime FROM chunk_files GROUP BY ALL),
 reads AS (
   SELECT r.dir, CAST(floor((epoch_us(f.mtime) - {_START}) / 3600000000) AS INT) AS hour, length(sequence) AS len,
-         list_sum(list_transform(string_split(quality, ''), c -> power(10, (33 - unicode(c)) / 10.0)))  AS errors
+         list_sum(list_transform(string_split(quality, ''), lambda c: power(10, (33 - unicode(c)) / 10.0))) AS errors
   FROM fastq_reads r JOIN files f ON f.dir = r.dir AND f.file_name = r.fastq WHERE {_VALID}),
 longer AS (SELECT dir, hour, len, sum(len) OVER (PARTITION BY dir, hour ORDER BY len DESC) AS held,
                   sum(len) OVER (PARTITION BY dir, hour) AS total FROM reads),
