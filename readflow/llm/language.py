@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from readflow.llm.batches import in_small_batches
 from readflow.llm.sampling import bounded_sample_of_each, hash_fold
 
-SIZE, LETTERS = 512, 40
+#: Length of the vectors, and how many letters (with the space) have their runs prepared.
+SIZE, PLAIN = 512, 27
 #: About as many documents of each language are learned from.
 FIT_ROWS = 5_000
 HELD_OUT_FOLD, FOLDS = 0, 5
@@ -29,30 +30,45 @@ UNDETERMINED = "und"
 LETTER = re.compile(r"[^\W\d_]")
 
 
+@lru_cache(maxsize=1 << 14)
+def letter_vector(point: int) -> np.ndarray:
+    """The vector of a letter, drawn from its code point; 0 stands for all that is no letter."""
+    return np.random.default_rng([20260302, point]).choice(np.array([-1, 1], np.int8), SIZE)
+
+
+def bind(letters: np.ndarray, first: np.ndarray, second: np.ndarray, third: np.ndarray) -> np.ndarray:
+    """Vectors of runs of three letters, given as rows of ``letters``."""
+    return np.roll(letters, 2, 1)[first] * np.roll(letters, 1, 1)[second] * letters[third]
+
+
 @lru_cache(maxsize=1)
-def run_vectors() -> np.ndarray:
-    """Vectors of all runs of three letters."""
-    letter = np.random.default_rng(20260302).choice(np.array([-1, 1], np.int8), (LETTERS, SIZE))
-    first, second = np.roll(letter, 2, 1), np.roll(letter, 1, 1)
-    return (first[:, None, None] * second[None, :, None] * letter[None, None]).reshape(-1, SIZE)
+def plain_runs() -> np.ndarray:
+    """Vectors of all runs of a to z and spaces, which are looked up rather than made."""
+    place = np.arange(PLAIN ** 3)
+    return bind(np.stack([letter_vector(p) for p in (0, *range(ord("a"), ord("z") + 1))]),
+                place // PLAIN ** 2, place // PLAIN % PLAIN, place % PLAIN)
 
 
 @lru_cache(maxsize=1)
-def letter_codes() -> np.ndarray:
-    """0 for all that is no letter, 1 to 26 for a to z, and shared codes for the letters beyond."""
-    codes = np.array([27 + c % (LETTERS - 27) if chr(c).isalpha() else 0 for c in range(1 << 16)], np.int32)
-    codes[ord("a"):ord("z") + 1] = np.arange(1, 27)
-    return codes
+def letter_points() -> np.ndarray:
+    """Every code point, or 0 where it is no letter."""
+    return np.array([p if chr(p).isalpha() else 0 for p in range(0x110000)], np.int64)
 
 
 def text_vector(text: str | None) -> np.ndarray | None:
     """The direction of a text, or None if it has no letter."""
     if not text or not LETTER.search(text):
         return None
-    points = np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32)
-    codes = np.pad(letter_codes()[np.minimum(points, 0xFFFF)], 1)
-    runs, counts = np.unique((codes[:-2] * LETTERS + codes[1:-1]) * LETTERS + codes[2:], return_counts=True)
-    total = counts.astype(np.float32) @ run_vectors()[runs].astype(np.float32)
+    points = np.pad(letter_points()[np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32)], 1)
+    runs, counts = np.unique(points[:-2] << 42 | points[1:-1] << 21 | points[2:], return_counts=True)
+    parts = np.stack([runs >> 42, runs >> 21 & 0x1FFFFF, runs & 0x1FFFFF])
+    plain = (parts <= ord("z")).all(0)
+    a, b, c = np.maximum(0, parts[:, plain] - ord("a") + 1)
+    total = counts[plain].astype(np.float32) @ plain_runs()[(a * PLAIN + b) * PLAIN + c].astype(np.float32)
+    if not plain.all():
+        letters, place = np.unique(parts[:, ~plain], return_inverse=True)
+        vectors = bind(np.stack([letter_vector(p) for p in letters.tolist()]), *place.reshape(3, -1))
+        total += counts[~plain].astype(np.float32) @ vectors.astype(np.float32)
     return total / max(1e-9, float(np.linalg.norm(total)))
 
 

@@ -270,6 +270,15 @@ def test_languages(spark):
     assert got == {i: lang for i, _, lang in rows[:120]}
 
 
+def test_languages_of_one_script_are_told_apart(spark):
+    # Invented languages of one script each, one of them beyond U+FFFF.
+    parts = {"aa": ["\u0431\u0430", "\u043b\u043e"], "bb": ["\u0433\u0443", "\u0436\u0438"], "cc": ["\U00010330\U00010331", "\U00010332"], "dd": ["\U00010333\U00010334", "\U00010335"]}
+    rows = [(i, " ".join("".join(random.Random(i * 99 + j).choices(parts[lang], k=3)) for j in range(9)), lang)
+            for i, lang in enumerate([*parts] * 40)]
+    got = language.identify_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert {r["doc_id"]: r["lang_pred"] for r in got} == {i: lang for i, _, lang in rows}
+
+
 def test_rare_languages_are_learned_from_a_large_table(spark):
     # Invented languages, one of them with 5 texts among 3,000.
     say = lambda seed, parts: " ".join("".join(random.Random(seed * 99 + i).choices(parts, k=3)) for i in range(20))
