@@ -10,6 +10,7 @@ rewrites the same partitions.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from readflow.jobs.timeline import PROJECT_TIMELINES_SQL
 from readflow.operators.timeline import project_timelines
@@ -17,9 +18,29 @@ from readflow.session import workspace
 from readflow.sources.tables import RunTables, ddl
 from readflow.streaming.runner import run, table_stream
 
+# Partitions of the result log, each with the results of some projects.
+LOG_SLOTS = 64
 TIMELINE_SCHEMA = "accid string, time_elapsed double, coverage double, project string"
 
 
+def store_results(batch: DataFrame, log: str, epoch: int) -> None:
+    """Add a micro-batch to the result log, replacing an earlier attempt at it."""
+    slot = F.pmod(F.xxhash64("project"), F.lit(LOG_SLOTS)).cast("int")
+    batch.withColumn("slot", slot).repartition("slot").write.mode("overwrite").option("partitionOverwriteMode", "static") \
+        .partitionBy("slot").parquet(f"{log}/epoch={epoch}")
+
+
+def results_of_touched(spark: SparkSession, log: str, epoch: int) -> DataFrame:
+    """All logged results of the projects that a micro-batch has rows of.
+
+    The log is partitioned by slots of projects, and only the slots of these projects are read.
+    """
+    seen = spark.read.schema(ddl("detection_results") + ", epoch bigint, slot int").parquet(log)
+    touched = seen.where(F.col("epoch") == epoch).select("slot", "project").distinct()
+    slots = [r["slot"] for r in touched.select("slot").distinct().collect()]  # LOG_SLOTS at most
+    return seen.where(F.col("slot").isin(slots)).drop("epoch", "slot").join(touched.select("project"), "project", "left_semi")
+
+
 def timelines_stream(spark: SparkSession, folder: str, out: str | None = None,
                      glob: str | None = None, files_per_trigger: int | None = None,
                      tables: str | None = None) -> DataFrame:
@@ -33,11 +54,8 @@ def timelines_stream(spark: SparkSession, folder: str, out: str | None = None,
     log, series = f"{root}/results", f"{root}/timelines"
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{log}/epoch={epoch}")
-        seen = spark.read.schema(ddl("detection_results") + ", epoch bigint").parquet(log).drop("epoch")
-        touched = batch.select("project").distinct()
-        rows = seen.join(touched, "project", "left_semi")
-        (project_timelines(rows, processed, "coverage")
+        store_results(batch, log, epoch)
+        (project_timelines(results_of_touched(spark, log, epoch), processed, "coverage")
          .select("accid", "time_elapsed", "coverage", "project")
          .repartition("project")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -5,13 +5,15 @@ from __future__ import annotations
 
 import math
 import os
+import re
 import tempfile
 from dataclasses import replace
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from readflow.sources.tables import table_path
+from readflow.sources.tables import RunTables, table_path
 from brute import chunk_order
 from conftest import data_root, rows_of
 from readflow.config import DEFAULT_RUN
@@ -134,3 +136,15 @@ def test_timelines_stream_equals_batch(spark, folder):
                                           files_per_trigger=1, tables=folder)
 
     assert rows_of(two_phase(run, results)) == rows_of(timeline_jobs.project_timelines(spark, folder))
+
+
+def test_a_batch_of_results_reads_only_its_projects_slots(spark):
+    folder, log = os.path.join(data_root(), "odd"), f"{tempfile.mkdtemp(prefix='rf-log-')}/log"
+    results = RunTables(spark, folder).detection_results
+    one = results.select("project").first()["project"]
+    timelines.store_results(results, log, 0)
+    timelines.store_results(results.where(F.col("project") == one), log, 1)
+    rows = timelines.results_of_touched(spark, log, 1)
+    filters = re.findall(r"PartitionFilters: \[([^\]]*)\]", rows._jdf.queryExecution().executedPlan().toString())
+    assert filters and all("slot" in f or "epoch" in f for f in filters)
+    assert rows.count() == 2 * results.where(F.col("project") == one).count()
