@@ -30,9 +30,18 @@ GROUP_PIECES, REMEMBERED = 200_000, 300_000
 PIECE = "piece int, start long, length long, ids_crc32 long"
 #: Unknown words encoded in one call, and how byte-level vocabularies write a space.
 TOGETHER, SPACE_SIGN = 2000, "\u0120"
+#: How byte-level tokenizers split texts before they look for pairs to merge.
+BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 TWO_SPACES, WORD_BORDER = re.compile(r"\s\s"), re.compile(r"(?<=\S) (?=\S)")
 
 
+def byte_signs() -> dict[str, int]:
+    """The character that stands for each byte in byte-level vocabularies: visible ones for themselves, others from U+0100 on."""
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    hidden = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+
+
 class WordTokens:
     """Token ids of texts as 32-bit integers; those of words with the space before them are found once and remembered.
 
@@ -40,16 +49,22 @@ class WordTokens:
     between two visible characters always begins a new token, so texts are cut there, and the unknown
     words of many texts are encoded together and told apart by their first tokens. Texts with the name of
     a special token in them are encoded as a whole.
+
+    Unknown words are encoded by rank, which is much faster than the tokenizer and gives the same ids if the
+    vocabulary numbers its merges in order and reaches every token by them.
     """
 
     def __init__(self, path: str) -> None:
+        import tiktoken
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(special) or r"(?!)")
         self.known: dict[str, bytes] = {}
-        names = self.tokenizer.get_vocab()
+        names, signs = self.tokenizer.get_vocab(with_added_tokens=False), byte_signs()
+        self.by_rank = tiktoken.Encoding("words", pat_str=BYTE_LEVEL_SPLIT, special_tokens={}, mergeable_ranks={
+            bytes(map(signs.__getitem__, name)): i for name, i in names.items()})
         self.begins_word = np.zeros(max(names.values()) + 1, bool)
         self.begins_word[[i for name, i in names.items() if name[0] == SPACE_SIGN]] = True
 
@@ -63,17 +78,18 @@ class WordTokens:
             self.known[word] = self.ids(" " + word)
         for at in range(0, len(plain), TOGETHER):
             some = plain[at:at + TOGETHER]
-            ids = self.ids(" " + " ".join(some))
-            begins = (4 * np.flatnonzero(self.begins_word[np.frombuffer(ids, np.uint32)])).tolist()
+            found = self.by_rank.encode_to_numpy(" " + " ".join(some))
+            begins, ids = (4 * np.flatnonzero(self.begins_word[found])).tolist(), found.tobytes()
             self.known.update((w, ids[a:b]) for w, a, b in zip(some, begins, [*begins[1:], len(ids)], strict=True))
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Token ids of whole texts."""
         whole = {i for i, t in enumerate(texts) if self.special.search(t)}
         cut = [[t] if i in whole else WORD_BORDER.split(t) if TWO_SPACES.search(t) else t.split(" ") for i, t in enumerate(texts)]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        self.learn(set().union(*(words[1:] for words in cut)).difference(self.known))
+        needed = set().union(*(words[1:] for words in cut))
+        if len(self.known) > REMEMBERED:  # frequent words are needed now, too
+            self.known = {word: self.known[word] for word in needed.intersection(self.known)}
+        self.learn(needed.difference(self.known))
         for first, *words in cut:
             yield self.ids(first) + b"".join(map(self.known.__getitem__, words))
 

@@ -247,6 +247,15 @@ def test_remembered_words_give_the_ids_of_whole_texts():
     assert [np.frombuffer(x, np.uint32).tolist() for x in words.encode(texts)] == whole
 
 
+def test_every_token_is_reached_by_its_merges():
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer = Tokenizer.from_file(path)
+    names = tokenizer.get_vocab(with_added_tokens=False)
+    bare = Tokenizer(tokenizer.model)  # merges only, without splitting texts first
+    assert [e.ids for e in bare.encode_batch_fast(list(names), add_special_tokens=False)] == [[i] for i in names.values()]
+
+
 def test_edited_texts_take_from_the_next_document(spark, odd_texts, monkeypatch):
     monkeypatch.setattr(phrases, "STRETCH_BYTES", 20_000)
     texts = [*odd_texts, *[prose(200 + i, 300) for i in range(40)]]
