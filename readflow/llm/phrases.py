@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readflow.llm.batches import in_small_batches
+from readflow.session import workspace
 
 #: Words are cut after this many characters, so that texts without spaces have phrases as well.
 PIECE = re.compile(r"\s*\S{1,12}|\s+")
 MINIMA = 64
-#: Documents are put in order in stretches of about this many bytes of text.
-STRETCH_BYTES = 8_000_000
+#: Documents are put in order in stretches of about this many bytes of text, and the ends of this many stretches together.
+STRETCH_BYTES, STRETCHES_TOGETHER = 8_000_000, 500
 
 _random = np.random.default_rng(20260302)
 _FACTORS = _random.integers(1, 1 << 63, MINIMA, dtype=np.uint64) | np.uint64(1)
@@ -58,71 +60,80 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     return float((a == b).mean())
 
 
-def _in_stretches(documents: DataFrame) -> DataFrame:
-    """Rows (stretch, closing, place, doc_id, text): consecutive documents, closed by the one that follows.
+def fingerprint_edits(documents: DataFrame) -> DataFrame:
+    """Fingerprints of every document and of an edited text, and how alike they are.
+
+    The edited text has the last half of the characters replaced by as many of the next document's first
+    ones. The next document is the one with the next greater doc_id; after the last comes the first.
+    Documents without an id come before all others; of equal ids the lesser text comes first.
 
-    Borders are ids that occur, so each stretch starts with a known document, and a copy of it closes the
-    stretch before. The first document of all closes the last one.
+    Documents are put in order in many tasks. Each compares neighbours and passes on its first document and
+    its last, which still lacks a next one. These few are put in order again, until one task holds them all.
     """
     place = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
-    rows = documents.select(place.alias("place"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    size, least = rows.agg(F.sum(F.octet_length("text")), F.min("place")).first()
-    count = 1 + (size or 0) // STRETCH_BYTES
-    borders = rows.agg(F.percentile_approx("place", [i / count for i in range(1, count)] or [0.5], 100 * count)).first()[0]
-    borders = np.array(sorted(set(borders or []) - {least}) if count > 1 else [], np.int64)
+    rows = in_small_batches(documents).select(
+        place.alias("place"), F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), F.lit(True).alias("open"))
+    stretches = 1 + (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // STRETCH_BYTES
+    folder, done = workspace(documents.sparkSession, "phrases"), []
+    while stretches > 1:
+        path = f"{folder}/{len(done)}"
+        _in_order(rows.repartitionByRange(stretches, "place")).mapInArrow(partial(_compare, last=False), f"{EDITS}, {ENDS}").write.parquet(path)
+        found = documents.sparkSession.read.parquet(path)
+        done.append(found.where("open is null").select(*COLUMNS))
+        rows, stretches = found.where("open is not null").select("place", "doc_id", "text", "open"), 1 + stretches // STRETCHES_TOGETHER
+    rest = _in_order(rows.coalesce(1)).mapInArrow(partial(_compare, last=True), f"{EDITS}, {ENDS}").select(*COLUMNS)
+    return reduce(DataFrame.unionByName, done, rest)
 
-    @F.arrow_udf("array<int>")
-    def stretches(places: pa.Array) -> pa.Array:
-        values = places.to_numpy(zero_copy_only=False)
-        own = np.searchsorted(borders, values, "right")
-        before = np.searchsorted(borders, values, "left")  # differs for the first document of a stretch
-        return pa.array([[o, b] if o != b else [o, len(borders)] if v == least else [o]
-                         for o, b, v in zip(own.tolist(), before.tolist(), values.tolist())], pa.list_(pa.int32()))
 
-    return rows.select("*", F.posexplode(stretches("place")).alias("closing", "stretch"))
+def _in_order(rows: DataFrame) -> DataFrame:
+    return rows.sortWithinPartitions("place", "text", "open").select("place", "doc_id", "text", "open")
 
 
-def fingerprint_edits(documents: DataFrame) -> DataFrame:
-    """Fingerprints of every document and of an edited text, and how alike they are.
+def _compare(batches: Iterator[pa.RecordBatch], last: bool) -> Iterator[pa.RecordBatch]:
+    """Compare each open document with the one after it.
 
-    The edited text has the last half of the characters replaced by as many of the next document's first
-    ones. The next document is the one with the next greater doc_id; after the last comes the first.
+    The ends of the stretch follow as rows with ``open`` set, or are compared with each other if it is the ``last`` stretch.
     """
-    dealt = _in_stretches(in_small_batches(documents))
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in batches:
-            yield from zip(*(c.to_pylist() for c in batch.columns))
-
-    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before, found = None, []
-        for stretch, closing, doc_id, text in rows(batches):
-            if closing and (before is None or before[0] != stretch):
-                continue
-            own = fingerprint(text)
-            if before is not None and before[0] == stretch:
-                _, last_id, last, print_ = before
-                half = len(last) // 2
-                edited = last[:len(last) - half] + text[:half]
-                edited_print = fingerprint(edited)
-                found.append((last_id, len(last), hashlib.sha256(edited.encode()).hexdigest(), print_.tobytes().hex(),
-                              edited_print.tobytes().hex(), likeness(print_, edited_print), likeness(print_, own)))
-            before = None if closing else (stretch, doc_id, text, own)
-            if len(found) >= 1000:
-                yield _batch(found)
-                found = []
-        yield _batch(found)
-
-    together = dealt.repartition(F.col("stretch")).sortWithinPartitions("stretch", "closing", "place", "text")
-    return together.select("stretch", "closing", "doc_id", "text").mapInArrow(compared, EDITS)
+    first = before = None
+    found: list[tuple] = []
+    for place, doc_id, text, waits in (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns))):
+        own = (place, doc_id, text, waits, fingerprint(text))
+        if before and before[3]:
+            found.append(_edit(before, own))
+        first, before = first or own, own
+        if len(found) >= 1000:
+            yield _batch(found)
+            found = []
+    if before and last and before[3]:
+        found.append(_edit(before, first))
+    elif before and not last:
+        alone = first is before
+        found += [_end(first, alone and first[3])] + ([_end(before, True)] if before[3] and not alone else [])
+    yield _batch(found)
+
+
+def _edit(document: tuple, after: tuple) -> tuple:
+    _, doc_id, text, _, own = document
+    half = len(text) // 2
+    edited = text[:len(text) - half] + after[2][:half]
+    edited_print = fingerprint(edited)
+    return (doc_id, len(text), hashlib.sha256(edited.encode()).hexdigest(), own.tobytes().hex(), edited_print.tobytes().hex(),
+            likeness(own, edited_print), likeness(own, after[4]), None, None, None)
+
+
+def _end(document: tuple, waits: bool) -> tuple:
+    place, doc_id, text, *_ = document
+    return doc_id, None, None, None, None, None, None, place, text, waits
 
 
 EDITS = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
          "near_edited double, near_next double")
+ENDS = "place long, text string, open boolean"
+COLUMNS = [c.split()[0] for c in EDITS.split(", ")]
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
-    kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()]
-    columns = list(zip(*rows)) or [()] * len(kinds)
-    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                      [x.split()[0] for x in EDITS.split(", ")])
+    kinds = {"long": pa.int64(), "string": pa.string(), "double": pa.float64(), "boolean": pa.bool_()}
+    fields = [c.split() for c in f"{EDITS}, {ENDS}".split(", ")]
+    columns = list(zip(*rows)) or [()] * len(fields)
+    return pa.RecordBatch.from_arrays([pa.array(c, kinds[k]) for c, (_, k) in zip(columns, fields)], [n for n, _ in fields])

@@ -256,8 +256,10 @@ def test_every_token_is_reached_by_its_merges():
     assert [e.ids for e in bare.encode_batch_fast(list(names), add_special_tokens=False)] == [[i] for i in names.values()]
 
 
-def test_edited_texts_take_from_the_next_document(spark, odd_texts, monkeypatch):
-    monkeypatch.setattr(phrases, "STRETCH_BYTES", 20_000)
+@pytest.mark.parametrize("stretch_bytes,together", [(8_000_000, 500), (20_000, 500), (500, 3)])
+def test_edited_texts_take_from_the_next_document(spark, odd_texts, monkeypatch, stretch_bytes, together):
+    monkeypatch.setattr(phrases, "STRETCH_BYTES", stretch_bytes)
+    monkeypatch.setattr(phrases, "STRETCHES_TOGETHER", together)
     texts = [*odd_texts, *[prose(200 + i, 300) for i in range(40)]]
     got = {r["doc_id"]: r for r in phrases.fingerprint_edits(documents(spark, texts)).collect()}
     assert len(got) == len(texts)
@@ -269,6 +271,21 @@ def test_edited_texts_take_from_the_next_document(spark, odd_texts, monkeypatch)
     assert all(got[i]["near_edited"] > got[i]["near_next"] for i in range(13, 50))
 
 
+def test_repeated_and_missing_ids_have_a_next_document_each(spark, monkeypatch):
+    rows = [(None, "n b"), (None, "n a"), *[(7, "same text")] * 3, (7, "other"), (9, None), (-3, "x y z")]
+    inputs = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1] or ""))
+    expected = []
+    for (doc_id, text), (_, after) in zip(inputs, inputs[1:] + inputs[:1]):
+        text, after = text or "", after or ""
+        edited = text[:len(text) - len(text) // 2] + after[:len(text) // 2]
+        expected.append((str(doc_id), len(text), hashlib.sha256(edited.encode()).hexdigest()))
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    for stretch_bytes in (8_000_000, 5):
+        monkeypatch.setattr(phrases, "STRETCH_BYTES", stretch_bytes)
+        got = [(str(r["doc_id"]), r["n_chars"], r["edited_sha256"]) for r in phrases.fingerprint_edits(table).collect()]
+        assert sorted(got) == sorted(expected)
+
+
 def test_languages(spark):
     # Invented languages: words of two disjoint sets of syllables.
     say = lambda seed, parts: " ".join("".join(random.Random(seed * 99 + i).choices(parts, k=3)) for i in range(40))
