@@ -28,7 +28,8 @@ from readflow.session import materialize, workspace
 from readflow.sinks.files import fastq_record, qualified_path, write_shared_files, write_sheets
 from readflow.sinks.publish import publish_files as publish
 from readflow.sinks.tables import append_rows, rows_at, write_processed as store_processed
-from readflow.sources.files import list_chunk_files, read_fastq
+from readflow.sources.fastq import file_contents
+from readflow.sources.files import list_chunk_files
 from readflow.sources.tables import RunTables
 
 
@@ -91,8 +92,8 @@ def snapshot_files(spark: SparkSession, folder: str, out_root: str | None = None
     that was cut short or holds the wrong records before it is delivered. Every
     recorded snapshot has a row; ``file_bytes`` is NULL where its file is missing.
 
-    The listing reads no contents; reading back is one task per file (a gzip
-    stream is sequential), and records are totalled per file map-side.
+    The listing reads no contents. Each file is decoded by one task, since a gzip
+    stream is sequential, and only its totals leave that task.
     """
     t = RunTables(spark, folder)
     out = out_root or workspace(spark, "snapshots")
@@ -103,15 +104,11 @@ def snapshot_files(spark: SparkSession, folder: str, out_root: str | None = None
         return F.when(path.startswith(root + "/"), F.substring(path, len(root) + 2, 1 << 30))
 
     listed = list_chunk_files(spark, out, "*.fastq.gz").select(
-        relative(F.col("path")).alias("_rel"), F.col("size_bytes").alias("file_bytes"))
-    back = read_fastq(spark, out, "*.fastq.gz")
-    counted = back.groupBy("dir", "fastq").agg(
-        F.count(F.lit(1)).alias("n_reads"), F.sum(sn.record_bytes()).alias("n_bytes")) \
-        .select(relative(F.concat(F.col("dir"), F.lit("/"), F.col("fastq"))).alias("_rel"),
-                "n_reads", "n_bytes")
+        F.col("path").alias("location"), relative(F.col("path")).alias("_rel"), F.col("size_bytes").alias("file_bytes"))
+    written = listed.join(file_contents(listed), "location")
     owners = t.processed_chunks.groupBy("merged").agg(F.min("dir").alias("dir")) \
         .withColumn("_rel", F.regexp_replace("merged", "^/+", ""))
-    return owners.join(listed, "_rel", "left").join(counted, "_rel", "left").select(
+    return owners.join(written, "_rel", "left").select(
         "merged", "dir", "file_bytes",
         F.coalesce("n_reads", F.lit(0)).cast("bigint").alias("n_reads"),
         F.coalesce("n_bytes", F.lit(0)).cast("bigint").alias("n_bytes"),

@@ -14,18 +14,19 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+LOCAL_PARTITIONS = 8
 
 
 def build_session(master: str = "local[*]", app_name: str = "readflow",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """A session with the settings every job here assumes.
 
     UTC session time, adaptive execution with partition coalescing and skew-join
-    splitting, ANSI mode as shipped, no web UI.
+    splitting, ANSI mode as shipped, no web UI. Without ``shuffle_partitions``, a
+    local session gets ``LOCAL_PARTITIONS`` and a cluster keeps its own setting.
     """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -34,6 +35,10 @@ def build_session(master: str = "local[*]", app_name: str = "readflow",
         .config("spark.ui.enabled", "false")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
     )
+    if shuffle_partitions is None and master.startswith("local"):
+        shuffle_partitions = LOCAL_PARTITIONS
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
