@@ -117,6 +117,23 @@ def test_monitoring_merges_as_chunks_arrive(spark, folder):
     assert cycles == set(got.batch_id) and len([f for f in os.listdir(f"{out}/output/metadata_dir") if f.endswith(".tsv")]) == len(cycles)
 
 
+@pytest.mark.parametrize("folder", [os.path.join(data_root(), "odd")], ids=["odd"])
+def test_cycle_is_emptied_when_its_only_chunk_turns_out_empty(spark, folder):
+    new = {(r["dir"], r.file_name) for r in chunk_jobs.new_chunks(spark, folder).collect()}
+    listing = load(folder, "chunk_files").sort_values("listed_at")
+    chunk = listing[[key in new for key in zip(listing.dir, listing.file_name)]].head(1)
+    incoming, out = tempfile.mkdtemp(prefix="rf-in-"), tempfile.mkdtemp(prefix="rf-stream-")
+    found = []
+    for part, size in enumerate((chunk.size_bytes.iloc[0], 0)):
+        later = chunk.assign(size_bytes=size, listed_at=chunk.listed_at + pd.Timedelta(minutes=part)).astype(chunk.dtypes)
+        later.to_parquet(os.path.join(incoming, f"part-{part:02d}.parquet"))
+        rows = chunks.monitor_chunks_stream(spark, incoming, out, glob="part-*.parquet", tables=folder).count()
+        sheets = [f for f in os.listdir(f"{out}/output/metadata_dir") if f.endswith(".tsv")]
+        with open(f"{out}/output/metadata_dir/{sheets[0]}") as sheet:
+            found.append((rows, spark.read.parquet(f"{out}/output/processed").count(), len(sheets), len(sheet.readlines())))
+    assert found == [(1, 1, 1, 2), (0, 0, 1, 1)]
+
+
 @pytest.mark.parametrize("folder", [os.path.join(data_root(), "odd")], ids=["odd"])
 def test_timed_cycles_equal_one_pass(spark, folder):
     listing, out = load(folder, "chunk_files").sort_values("listed_at"), tempfile.mkdtemp(prefix="rf-timed-")
