@@ -8,12 +8,13 @@ import os
 import re
 import tempfile
 from dataclasses import replace
+from datetime import datetime
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from readflow.sources.tables import RunTables, table_path
+from readflow.sources.tables import RunTables, ddl, table_path
 from brute import chunk_order
 from conftest import data_root, rows_of
 from readflow.config import DEFAULT_RUN
@@ -55,6 +56,23 @@ def test_ledger_stream_equals_fold_in_any_arrival_order(spark, folder):
     assert rows_of(two_phase(run, events)) == rows_of(ledger_jobs.ledger_upsert(spark, folder))
 
 
+def store_in_parts(spark, folder: str, name: str, rows: list[tuple]) -> None:
+    """Store a table as a folder of part files, one for each row, or add to it."""
+    for row in rows:
+        spark.createDataFrame([row], ddl(name)).coalesce(1).write.mode("append").parquet(table_path(folder, name))
+
+
+def test_ledger_stream_follows_a_table_of_part_files(spark):
+    # Made-up writes.
+    folder, out, at = tempfile.mkdtemp(prefix="rf-parts-"), tempfile.mkdtemp(prefix="rf-stream-"), datetime(2026, 3, 2, 9)
+    write = lambda seq, path, status: (seq, "s1", "b1", path, f"/remote{path}", status, "fastq", at)
+    found = lambda: {r.file_path: r.status for r in ledger.ledger_stream(spark, folder, out).collect()}
+    store_in_parts(spark, folder, "status_events", [write(1, "/a", 1), write(2, "/b", 1), write(3, "/a", 2)])
+    assert found() == {"/a": 2, "/b": 1}
+    store_in_parts(spark, folder, "status_events", [write(4, "/b", 4)])
+    assert found() == {"/a": 2, "/b": 4}
+
+
 def test_stream_chunks_emits_each_chunk_once(spark, folder):
     listing = load(folder, "chunk_files").sort_values("listed_at")
 
