@@ -8,7 +8,7 @@ import os
 import re
 import tempfile
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pandas as pd
 import pytest
@@ -89,6 +89,20 @@ def test_stream_chunks_emits_each_chunk_once(spark, folder):
     assert dict(zip(got.path, got.batch_id)) == expected
 
 
+def test_chunk_streams_follow_a_table_of_part_files(spark):
+    # Made-up listings.
+    folder, out, start = tempfile.mkdtemp(prefix="rf-parts-"), tempfile.mkdtemp(prefix="rf-stream-"), datetime(2026, 3, 2, 8)
+    listed = lambda name, minute: (f"/run/b1/{name}", "/run/b1", name, 10, start, start + timedelta(minutes=minute))
+    store_in_parts(spark, folder, "fastq_reads", [("/run/b1", "a_0.fastq", 0, "@r", "AC", "II")])
+    store_in_parts(spark, folder, "processed_chunks", [("z_0.fastq", "/run/b2", "/merged/b2/b2_0.fastq.gz", 1.0, "b2", "b2", 0)])
+    jobs = {chunks.stream_chunks: "file_name", chunks.monitor_chunks_stream: "fastq"}
+    found = lambda: [{r[name]: r.batch_id for r in job(spark, folder, f"{out}/{name}").collect()} for job, name in jobs.items()]
+    store_in_parts(spark, folder, "chunk_files", [listed("a_0.fastq", 1), listed("a_1.fastq", 11)])
+    assert found() == [{"a_0.fastq": 0, "a_1.fastq": 1}] * 2
+    store_in_parts(spark, folder, "chunk_files", [listed("a_2.fastq", 21), listed("a_0.fastq", 21)])
+    assert found() == [{"a_0.fastq": 0, "a_1.fastq": 1, "a_2.fastq": 2}] * 2
+
+
 def expected_monitor(folder: str) -> tuple[pd.DataFrame, pd.DataFrame]:
     """Rows and chunk order of the monitoring cycles, from plain rules: new chunks by (cycle, natural name)."""
     order = chunk_order(folder)
