@@ -14,7 +14,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from readflow.sources.tables import RunTables, ddl, table_path
+from readflow.sources.tables import TABLE_COLUMNS, RunTables, ddl, table_path
 from brute import chunk_order
 from conftest import data_root, rows_of
 from readflow.config import DEFAULT_RUN
@@ -187,6 +187,23 @@ def test_timelines_stream_equals_batch(spark, folder):
     assert rows_of(two_phase(run, results)) == rows_of(timeline_jobs.project_timelines(spark, folder))
 
 
+def test_timelines_stream_follows_a_table_of_part_files(spark):
+    # Made-up results.
+    folder, out = tempfile.mkdtemp(prefix="rf-parts-"), tempfile.mkdtemp(prefix="rf-stream-")
+
+    def add(row: int, accid: str, coverage: float) -> None:
+        values = {"project": "p", "row_idx": row, "sample_name": "s_0", "accid": accid, "run_id": "r", "coverage": coverage}
+        store_in_parts(spark, folder, "detection_results", [tuple(values.get(c) for c, _ in TABLE_COLUMNS["detection_results"])])
+
+    store_in_parts(spark, folder, "processed_chunks", [("c_0.fastq", "/run/s", "/merged/s/s_0.fastq.gz", 60.0, "s", "s", 0)])
+    found = lambda: {(r.accid, r.time_elapsed): r.coverage for r in timelines.timelines_stream(spark, folder, out).collect()}
+    add(0, "A", 10.0)
+    add(1, "B", 20.0)
+    assert found() == {("A", 60.0): 10.0, ("B", 60.0): 20.0}
+    add(2, "A", 30.0)
+    assert found() == {("A", 60.0): 30.0, ("B", 60.0): 20.0}
+
+
 def test_a_batch_of_results_reads_only_its_projects_slots(spark):
     folder, log = os.path.join(data_root(), "odd"), f"{tempfile.mkdtemp(prefix='rf-log-')}/log"
     results = RunTables(spark, folder).detection_results
