@@ -103,6 +103,23 @@ def test_chunk_streams_follow_a_table_of_part_files(spark):
     assert found() == [{"a_0.fastq": 0, "a_1.fastq": 1, "a_2.fastq": 2}] * 2
 
 
+def test_stream_chunks_follows_a_partitioned_table(spark):
+    # Made-up listings.
+    folder, out, start = tempfile.mkdtemp(prefix="rf-parts-"), tempfile.mkdtemp(prefix="rf-stream-"), datetime(2026, 3, 2, 8)
+
+    def add(barcode: str, name: str, minute: int) -> None:
+        row = (f"/run/{barcode}/{name}", f"/run/{barcode}", name, 10, start, start + timedelta(minutes=minute))
+        spark.createDataFrame([row], ddl("chunk_files")).withColumn("day", F.lit(1)) \
+            .write.mode("append").partitionBy("day", "dir").parquet(table_path(folder, "chunk_files"))
+
+    found = lambda: {(r.dir, r.file_name): r.batch_id for r in chunks.stream_chunks(spark, folder, out).collect()}
+    add("b1", "a_0.fastq", 1)
+    add("b2", "a_0.fastq", 11)
+    assert found() == {("/run/b1", "a_0.fastq"): 0, ("/run/b2", "a_0.fastq"): 1}
+    add("b3", "a_0.fastq", 21)
+    assert found() == {("/run/b1", "a_0.fastq"): 0, ("/run/b2", "a_0.fastq"): 1, ("/run/b3", "a_0.fastq"): 2}
+
+
 def expected_monitor(folder: str) -> tuple[pd.DataFrame, pd.DataFrame]:
     """Rows and chunk order of the monitoring cycles, from plain rules: new chunks by (cycle, natural name)."""
     order = chunk_order(folder)
