@@ -221,6 +221,25 @@ def test_timelines_stream_follows_a_table_of_part_files(spark):
     assert found() == {("A", 60.0): 30.0, ("B", 60.0): 20.0}
 
 
+def test_timelines_stream_follows_a_partitioned_table(spark):
+    # Made-up results.
+    folder, out = tempfile.mkdtemp(prefix="rf-parts-"), tempfile.mkdtemp(prefix="rf-stream-")
+
+    def add(project: str, row: int, coverage: float) -> None:
+        values = {"project": project, "row_idx": row, "sample_name": "s_0", "accid": "A", "run_id": "r", "coverage": coverage}
+        row = tuple(values.get(c) for c, _ in TABLE_COLUMNS["detection_results"])
+        spark.createDataFrame([row], ddl("detection_results")) \
+            .write.mode("append").partitionBy("project").parquet(table_path(folder, "detection_results"))
+
+    store_in_parts(spark, folder, "processed_chunks", [("c_0.fastq", "/run/s", "/merged/s/s_0.fastq.gz", 60.0, "s", "s", 0)])
+    found = lambda: {(r.project, r.accid, r.time_elapsed): r.coverage for r in timelines.timelines_stream(spark, folder, out).collect()}
+    add("p", 0, 10.0)
+    add("q", 0, 20.0)
+    assert found() == {("p", "A", 60.0): 10.0, ("q", "A", 60.0): 20.0}
+    add("p", 1, 30.0)
+    assert found() == {("p", "A", 60.0): 30.0, ("q", "A", 60.0): 20.0}
+
+
 def test_a_batch_of_results_reads_only_its_projects_slots(spark):
     folder, log = os.path.join(data_root(), "odd"), f"{tempfile.mkdtemp(prefix='rf-log-')}/log"
     results = RunTables(spark, folder).detection_results
