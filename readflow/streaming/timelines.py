@@ -20,6 +20,8 @@ from readflow.streaming.runner import run, table_stream
 
 # Partitions of the result log, each with the results of some projects.
 LOG_SLOTS = 64
+# The columns that timelines are made of. Others are left in the table, so that how they are stored doesn't matter.
+TIMELINE_INPUTS = ["project", "sample_name", "accid", "coverage"]
 TIMELINE_SCHEMA = "accid string, time_elapsed double, coverage double, project string"
 
 
@@ -61,7 +63,7 @@ def timelines_stream(spark: SparkSession, folder: str, out: str | None = None,
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("project").parquet(series))
 
-    results = table_stream(spark, folder, "detection_results", glob, files_per_trigger)
+    results = table_stream(spark, folder, "detection_results", glob, files_per_trigger).select(*TIMELINE_INPUTS)
     run(results, handle, f"{root}/checkpoint")
     return spark.read.schema(TIMELINE_SCHEMA).parquet(series) \
         .select("project", "accid", "time_elapsed", "coverage")

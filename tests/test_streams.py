@@ -240,6 +240,25 @@ def test_timelines_stream_follows_a_partitioned_table(spark):
     assert found() == {("p", "A", 60.0): 30.0, ("q", "A", 60.0): 20.0}
 
 
+def test_timelines_stream_reads_results_with_counts_stored_as_doubles(spark):
+    # Made-up results; writers turn whole numbers into doubles where some are missing.
+    folder, out = tempfile.mkdtemp(prefix="rf-parts-"), tempfile.mkdtemp(prefix="rf-stream-")
+
+    def add(row: int, coverage: float, reads: int | float | None, kind: str) -> None:
+        values = {"project": "p", "row_idx": row, "sample_name": "s_0", "accid": "A", "run_id": "r", "coverage": coverage, "mapped_reads": reads}
+        spark.createDataFrame([tuple(values.get(c) for c, _ in TABLE_COLUMNS["detection_results"])],
+                              ddl("detection_results").replace("`mapped_reads` bigint", f"`mapped_reads` {kind}")) \
+            .write.mode("append").parquet(table_path(folder, "detection_results"))
+
+    store_in_parts(spark, folder, "processed_chunks", [("c_0.fastq", "/run/s", "/merged/s/s_0.fastq.gz", 60.0, "s", "s", 0)])
+    add(0, 10.0, 7, "bigint")
+    add(1, 30.0, 8.0, "double")
+    add(2, 20.0, None, "double")
+    found = rows_of(timelines.timelines_stream(spark, folder, out))
+    assert found == rows_of(timeline_jobs.project_timelines(spark, folder))
+    assert [r.coverage for r in timelines.timelines_stream(spark, folder, out).collect()] == [30.0]
+
+
 def test_a_batch_of_results_reads_only_its_projects_slots(spark):
     folder, log = os.path.join(data_root(), "odd"), f"{tempfile.mkdtemp(prefix='rf-log-')}/log"
     results = RunTables(spark, folder).detection_results
