@@ -110,8 +110,8 @@ def merge_flow_cells(spark: SparkSession, folder: str, out: str | None = None, c
     barcode = basename(parent_dir("path"))
     merged = F.concat(F.lit(f"{config.topped_up_root}/"), F.col("barcode"), F.lit("/"), F.col("barcode"), F.lit(f"_{config.tag}.fastq.gz"))
     reads = first.unionByName(second).where(sn.is_valid_read()).withColumn("barcode", barcode).withColumn("merged", merged)
-    write_keyed_text(reads, "merged", ["cell", "path", "read_idx"], fastq_record(), root, gzipped=True)
-    samples = materialize(reads.groupBy("barcode", "merged").agg(F.count_if(F.col("cell") == 2).alias("n_added")))
-    describe_files(samples.withColumnRenamed("merged", "target"), f"{config.tag}_cells_metadata.tsv", root, config)
-    placed = samples.withColumn("location", under(root, F.col("merged")))
+    files = write_keyed_text(reads, "merged", ["cell", "path", "read_idx"], fastq_record(), root, gzipped=True, counted=F.col("cell") == 2)
+    describe_files(files, f"{config.tag}_cells_metadata.tsv", root, config)
+    placed = files.select(basename(parent_dir("target")).alias("barcode"), F.col("target").alias("merged"),
+                          F.col("n_counted").alias("n_added"), under(root, F.col("target")).alias("location"))
     return placed.join(file_contents(placed), "location").select("barcode", "merged", "n_reads", "n_added", "content_md5")

@@ -9,6 +9,7 @@ import tempfile
 import zlib
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from brute import chunk_order, load, valid_reads
 from readflow.jobs import uploads
@@ -116,3 +117,26 @@ def test_flow_cells_are_merged_per_sample(spark, folder):
     for r in got:
         assert r.merged == f"/data/seqrun_0302/merged_cells/{r.barcode}/{r.barcode}_rt2603.fastq.gz" and read(out + r.merged) == want[r.barcode][2]
     assert sheet_lines(out) == len(want)
+
+
+def test_reads_are_counted_while_they_are_written(spark, folder, monkeypatch):
+    out, write = tempfile.mkdtemp(prefix="rf-once-"), uploads.write_keyed_text
+
+    def write_and_hide(*args, **more):
+        written = write(*args, **more)
+        os.rename(f"{out}/files", f"{out}/hidden")  # whoever decodes the second cell's files again fails
+        return written
+
+    monkeypatch.setattr(uploads, "write_keyed_text", write_and_hide)
+    got = uploads.merge_flow_cells(spark, folder, out).collect()
+    assert got and all(0 <= r.n_added <= r.n_reads for r in got)
+
+
+def test_counted_lines_follow_their_file(spark):
+    # Made-up lines; NULL conditions don't count.
+    rows = [("a", i, f"a{i}") for i in range(40)] + [("b", None, "b"), ("b", 1, "b1"), ("c", 2, "c2"), ("c", 2, "c2")]
+    table = spark.createDataFrame(rows, "name string, n int, line string").repartition(5)
+    out = tempfile.mkdtemp(prefix="rf-counted-")
+    got = uploads.write_keyed_text(table, "name", ["n"], F.col("line"), out, counted=F.col("n") % 2 == 0).collect()
+    assert sorted(map(tuple, got)) == [("a", 20), ("b", 0), ("c", 2)]
+    assert read(f"{out}/a").decode().split() == [f"a{i}" for i in range(40)] and read(f"{out}/b") == b"b\nb1\n"
