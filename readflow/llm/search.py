op11_ranked_documents: find terms a column at a time

Symptom: Ranking documents spent most of its CPU time in Python.
Evidence: On 0.51 GB, Python took 144 of 166 CPU seconds a GB. A profile of 40 MB of text shows over two thirds of it in one dictionary lookup for every word, in both passes over the documents.
Fix: Arrow splits the texts of a group into words and looks them all up in the items' vocabulary at once. Counts, statistics and scores are the same whole numbers as before.
Effect: at 0.6 GB of input CPU 262 -> 205 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 1189 -> 802 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 0.6 GB of input CPU 188 -> 185 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,18 +48,21 @@ class ItemTerms:
         for item_id, text in items:
             of_item.setdefault(item_id, set()).update(terms(text.encode()))
         self.ids = np.array(sorted(of_item), np.int64)
-        self.number = {t: i for i, t in enumerate(sorted(set().union(*of_item.values())))}
-        self.terms = [np.array(sorted(map(self.number.__getitem__, of_item[i])), np.int64) for i in self.ids.tolist()]
+        number = {t: i for i, t in enumerate(sorted(set().union(*of_item.values())))}
+        self.vocabulary = pa.array(number, pa.binary())
+        self.terms = [np.array(sorted(map(number.__getitem__, of_item[i])), np.int64) for i in self.ids.tolist()]
 
     def occurrences(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """For each text its number of terms; and text, vocabulary term and count of each term in a text."""
-        known, size = self.number.get, len(self.number)
-        words = [terms(t) for t in texts]
-        count = np.array([len(w) for w in words], np.int64)
-        found = np.concatenate([np.empty(0, np.int64), *[np.fromiter((known(w, size) for w in own), np.int64, len(own)) for own in words]])
-        text = np.repeat(np.arange(len(texts)), count)[found < size]
-        pair, times = np.unique(text * (size + 1) + found[found < size], return_counts=True)
-        return count, pair // (size + 1), pair % (size + 1), times
+        size = max(1, len(self.vocabulary))
+        # A view, not a cast, since damaged texts may not be UTF-8.
+        split = pc.ascii_split_whitespace(pa.array([t.translate(LETTERS_AND_DIGITS) for t in texts], pa.binary()).view(pa.string()))
+        text, term = pc.list_parent_indices(split).to_numpy(), split.flatten().view(pa.binary())
+        # A space at either end of a text leaves an empty string there, which is no term.
+        count = np.bincount(text[pc.binary_length(term).to_numpy() > 0], minlength=len(texts))
+        found = pc.index_in(term, self.vocabulary)
+        pair, times = np.unique(text[found.is_valid().to_numpy(zero_copy_only=False)] * size + found.drop_null().to_numpy(), return_counts=True)
+        return count, pair // size, pair % size, times
 
 
 def _text_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[bytes]]]:
@@ -70,7 +74,7 @@ def _text_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray
 
 def _statistics(documents: DataFrame, items: ItemTerms) -> tuple[int, int, np.ndarray]:
     """Documents with terms, all their terms, and for each vocabulary term how many documents have it."""
-    size = len(items.number)
+    size = len(items.vocabulary)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(size + 2, np.int64)
@@ -140,7 +144,7 @@ def rank_documents(documents: DataFrame, items: DataFrame, most: int = 10) -> Da
     rank = F.row_number().over(Window.partitionBy("item_id").orderBy(F.desc("score"), "doc_id"))
     for number in range(passes):
         own = ItemTerms(items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == number).collect())
-        if own.number:
+        if len(own.vocabulary):
             best = _search(docs, own, most).select("item_id", rank.alias("rank"), "doc_id", "score").where(F.col("rank") <= most)
             # With several passes, each one is finished before the next one's terms are sent.
             found = found.unionByName(materialize(best) if passes > 1 else best)

@@ -381,6 +381,19 @@ def test_ranked_documents_match_brute_force(spark, odd_texts, monkeypatch, pass_
     assert sorted(tuple(r) for r in got.collect()) == plain_ranking(list(enumerate(texts, 1)), items[:-1])
 
 
+def test_terms_of_odd_texts_are_counted(spark):
+    # Made-up texts, one of them damaged on purpose.
+    items = search.ItemTerms([(1, "b é1"), (1, "A"), (2, "")])
+    assert items.vocabulary.to_pylist() == [b"a", b"b", "é1".encode()]
+    count, *found = items.occurrences([b"", b" a,,A  x ", "É1 é1\tb b\n\nb".encode(), b"--", b"\xff \x00b"])
+    assert count.tolist() == [0, 3, 5, 0, 2] and list(zip(*map(list, found))) == [(1, 0, 2), (2, 1, 3), (2, 2, 1), (4, 1, 1)]
+    # Repeated ids are ranked as often as they come; rows without an id count for the statistics alone.
+    rows = [(1, "alpha beta"), (1, "alpha beta"), (None, "alpha alpha"), (2, None), (3, ""), (4, " ,,alpha--  ALPHA.. ")]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = search.rank_documents(table, spark.createDataFrame([(7, "Alpha"), (7, "gamma")], "item_id long, text string")).collect()
+    assert sorted((r["item_id"], r["rank"], r["doc_id"]) for r in got) == [(7, 1, 4), (7, 2, 1), (7, 3, 1)]
+
+
 @pytest.mark.parametrize("bundle_bytes,split", [(8_000_000, 8_000_000), (3000, 50)])
 def test_repeated_bytes_match_brute_force(spark, odd_texts, monkeypatch, bundle_bytes, split):
     for name, value in (("BUNDLE_BYTES", bundle_bytes), ("SHARD_BYTES", 20 * bundle_bytes), ("SHARD_STRETCHES", split)):
